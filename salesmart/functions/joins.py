@@ -1,0 +1,22 @@
+"""Joins against small tables with a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count that may be broadcast to every executor. Hand-kept
+# master tables (catalogue, suppliers) sit far below it.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark `df` for broadcast when it has at most `limit` rows.
+
+    The count is an action, so call this on tables that are cheap to scan
+    (a master table or a checkpointed result). Larger tables are returned
+    unmarked, and Spark plans an ordinary shuffle join for them.
+    """
+    if df.limit(limit + 1).count() <= limit:
+        return F.broadcast(df)
+    return df
