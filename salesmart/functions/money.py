@@ -48,3 +48,21 @@ def ratio(num: Column, den: Column, places: int) -> Column:
 def percent(part: Column, whole: Column, places: int = 2) -> Column:
     """100 * part / whole, rounded half away from zero."""
     return ratio(part.cast(_WIDE) * F.lit(100), whole, places)
+
+
+def sql_ratio(num: str, den: str, places: int) -> str:
+    """DuckDB text of num / den rounded half away from zero, for reference SQL.
+
+    Operands have at most two decimal places; they are scaled to whole
+    cents as HUGEINT so the division is exact integer arithmetic.
+    """
+    n = f"CAST(({num}) * 100 AS HUGEINT)"
+    d = f"CAST(({den}) * 100 AS HUGEINT)"
+    q = f"((2 * abs({n}) * {10**places} + abs({d})) // NULLIF(2 * abs({d}), 0))"
+    signed = f"(CASE WHEN ({n} < 0) <> ({d} < 0) THEN -{q} ELSE {q} END)"
+    step = "1" if places == 0 else "0." + "0" * (places - 1) + "1"
+    return f"CAST(CAST({signed} AS DECIMAL(38,0)) * {step} AS DECIMAL(38,{places}))"
+
+
+def sql_percent(part: str, whole: str, places: int = 2) -> str:
+    return sql_ratio(f"({part}) * 100", whole, places)

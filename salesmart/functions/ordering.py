@@ -31,12 +31,14 @@ def sequence(
     *,
     within: Sequence[str] = (),
     running: tuple[str, str] | None = None,
+    total: str | None = None,
 ) -> DataFrame:
     """Add `index_name` = 1..N in `order_by` order (per `within` group).
 
     `order_by` must be a total order inside each group. With
     `running=(value_col, out_col)` also add the running sum of value_col up to
-    and including the row. `within` columns may hold NULL, which is one group.
+    and including the row, and with `total=name` the group's sum of value_col.
+    `within` columns may hold NULL, which is one group.
     """
     ensure_checkpoint_dir(df.sparkSession)
     keys = [F.col(c).asc_nulls_first() for c in within] + list(order_by)
@@ -61,6 +63,7 @@ def sequence(
     cols = [*within, "_slice", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_cnt_before")]
     if running:
         cols.append(F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_tot_before"))
+        cols.append(F.sum("_tot").over(Window.partitionBy(*within)).alias("_grand"))
     # One row per (group, slice): bounded by the number of slices times groups.
     offsets = F.broadcast(per_slice.select(*cols))
 
@@ -73,5 +76,6 @@ def sequence(
             if running
             else []
         ),
+        *([offsets["_grand"].alias(total)] if running and total else []),
     )
     return out

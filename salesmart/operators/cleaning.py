@@ -29,9 +29,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..functions.calendar import calendar_columns
-from ..functions.parsing import is_number, parse_money, parse_quantity, parse_timestamp
+from ..functions.parsing import parse_money, parse_quantity, parse_timestamp
 from ..schema import CLEAN_COLUMNS, REJECTED_COLUMNS
 
 REASONS = ("duplicate", "bad_ts", "bad_quantity", "missing_amount", "not_positive")
@@ -77,7 +78,7 @@ def _check_reason() -> Column:
     )
 
 
-def _clean_projection(df: DataFrame) -> DataFrame:
+def _clean_projection(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     cal = calendar_columns(F.col("_ts"))
     return df.select(
         "feed_seq",
@@ -90,13 +91,17 @@ def _clean_projection(df: DataFrame) -> DataFrame:
         F.col("_total").alias("total"),
         "supplier_id",
         *[c.alias(n) for n, c in cal.items()],
+        *extra,
     )
 
 
-def clean_sales(raw: DataFrame) -> DataFrame:
-    """Clean sales lines: first copy per sale_id, typed, positive total, calendar columns."""
+def clean_sales(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Clean sales lines: first copy per sale_id, typed, positive total, calendar columns.
+
+    `extra` names raw columns to carry along (such as received_at).
+    """
     typed = _typed(keep_first_copies(raw))
-    return _clean_projection(typed.filter(_check_reason().isNull())).select(*CLEAN_COLUMNS)
+    return _clean_projection(typed.filter(_check_reason().isNull()), extra).select(*CLEAN_COLUMNS, *extra)
 
 
 def flag_lines(raw: DataFrame) -> DataFrame:
@@ -120,9 +125,29 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
     return rejected_from_flags(flag_lines(raw))
 
 
+CLEANING_REPORT_SCHEMA = StructType(
+    [
+        StructField(name, LongType(), False)
+        for name in (
+            "rows_in",
+            "duplicates",
+            "bad_ts",
+            "bad_quantity",
+            "missing_amount",
+            "not_positive",
+            "rows_kept",
+            "categories",
+        )
+    ]
+)
+
+
 def cleaning_report(raw: DataFrame) -> DataFrame:
     """One row: rows in, a count per drop reason, rows kept and categories kept."""
-    flagged = flag_lines(raw)
+    return report_from_flags(flag_lines(raw))
+
+
+def report_from_flags(flagged: DataFrame) -> DataFrame:
     counts = [F.count_if(F.col("reason") == r).alias(_report_name(r)) for r in REASONS]
     return flagged.agg(
         F.count(F.lit(1)).alias("rows_in"),

@@ -4,7 +4,7 @@ Both locations come from the Spark session so that a cluster can point them
 at shared storage:
 
 * `spark.checkpoint.dir` (or a directory already set on the SparkContext)
-  for lineage-cutting checkpoints;
+  for lineage-cutting checkpoints, else `<output dir>/_checkpoints`;
 * `spark.salesmart.output.dir` for published tables, exports and streaming
   state, falling back to `<spark.sql.warehouse.dir>/salesmart`.
 """
@@ -27,9 +27,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
-        raise RuntimeError(
-            "No checkpoint directory: set spark.checkpoint.dir to a folder on shared storage"
-        )
+        # Same shared storage as the published tables.
+        configured = output_root(spark) + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
