@@ -2,19 +2,29 @@
 
 Lines are first reduced to one row per (day, product) with the day's line
 count - a partial aggregate, so a product sold thousands of times a day
-becomes one row. Pairs are then formed per day over those distinct
-products only: a day contributes at most P*(P-1)/2 pairs for P distinct
-products, independent of how many lines it holds. Pair counts are summed
-with partial aggregation before the top-k cut.
+becomes one row. Pair counts are then the entries of the product-by-product
+matrix X'X, where X is the day-by-product matrix of those counts (or of
+0/1 for "sold that day"). It is computed block by block: products are
+numbered in name order and cut into blocks of `block_size`; every task
+receives the (day, product) rows of two blocks and multiplies them with
+numpy, emitting only the pairs that reach the threshold. No task ever sees
+more than two blocks of products, and no per-day list of pairs is built.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.ordering import sequence
+from ..sources.storage import ensure_checkpoint_dir
 from .star import STAR_LINES_SQL
 
+BLOCK_SIZE = 256
+_PAIR_SCHEMA = "idx_a long, idx_b long, count long"
+
 
 def day_products(clean: DataFrame) -> DataFrame:
     """sale_date, product, lines: one row per product sold on a day."""
@@ -25,35 +35,78 @@ def day_products(clean: DataFrame) -> DataFrame:
     )
 
 
-def _day_pairs(clean: DataFrame) -> DataFrame:
-    dp = day_products(clean)
-    a = dp.select("sale_date", F.col("product").alias("product_a"), F.col("lines").alias("lines_a"))
-    b = dp.select("sale_date", F.col("product").alias("product_b"), F.col("lines").alias("lines_b"))
-    return a.join(b, "sale_date").filter(F.col("product_a") < F.col("product_b"))
-
+def pair_counts(day_weights: DataFrame, min_count: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Sum over days of w_a * w_b for product pairs a < b (name order) reaching `min_count`.
 
-def _top(pairs: DataFrame, min_count: int, k: int) -> DataFrame:
-    return (
-        pairs.filter(F.col("co_occurrence_days") >= min_count)
-        .orderBy(F.desc("co_occurrence_days"), "product_a", "product_b")
-        .limit(k)
+    `day_weights` has columns sale_date, product, w (one row per day and
+    product). Returns product_a, product_b, count.
+    """
+    names = sequence(day_weights.select("product").distinct(), [F.asc("product")], "idx")
+    blocks = names.select("product", "idx", ((F.col("idx") - 1) / block_size).cast("int").alias("block"))
+    last_block = blocks.agg(F.max("block")).first()[0]
+    if last_block is None:
+        return day_weights.sparkSession.createDataFrame([], "product_a string, product_b string, count long")
+    rows = day_weights.join(blocks, "product").select("sale_date", "idx", "block", "w")
+    # Each row joins the tasks of its own block paired with every block: (block, j) for
+    # j >= block and (i, block) for i < block. Rows are copied once per block, not per pair.
+    n = last_block + 1
+    targets = F.array_union(
+        F.transform(F.sequence(F.col("block"), F.lit(n - 1)), lambda j: F.struct(F.col("block").alias("bi"), j.alias("bj"), F.lit(0).alias("side"))),
+        F.transform(
+            F.sequence(F.lit(0), F.col("block")),
+            lambda i: F.struct(i.alias("bi"), F.col("block").alias("bj"), F.lit(1).alias("side")),
+        ),
     )
+    spread = rows.select("sale_date", "idx", "w", F.explode(targets).alias("t")).select(
+        "sale_date", "idx", "w", "t.bi", "t.bj", "t.side"
+    )
+
+    # Defined inside so that the function shipped to Python workers carries
+    # everything it needs and does not import this package there.
+    def _block_products(a: pd.DataFrame, b: pd.DataFrame, same: bool, min_count: int) -> pd.DataFrame:
+        days = pd.Index(pd.concat([a["sale_date"], b["sale_date"]]).unique())
+        ia, ib = np.sort(a["idx"].unique()), np.sort(b["idx"].unique())
+        ma = np.zeros((len(days), len(ia)), dtype=np.int64)
+        mb = np.zeros((len(days), len(ib)), dtype=np.int64)
+        ma[days.get_indexer(a["sale_date"]), np.searchsorted(ia, a["idx"])] = a["w"].to_numpy()
+        mb[days.get_indexer(b["sale_date"]), np.searchsorted(ib, b["idx"])] = b["w"].to_numpy()
+        counts = ma.T @ mb
+        rows, cols = np.nonzero(counts >= max(min_count, 1))
+        out = pd.DataFrame({"idx_a": ia[rows], "idx_b": ib[cols], "count": counts[rows, cols]})
+        if same:
+            out = out[out["idx_a"] < out["idx_b"]]
+        return out
+
+    def per_block_pair(pdf: pd.DataFrame) -> pd.DataFrame:
+        a = pdf[pdf["side"] == 0]
+        b = pdf[pdf["side"] == 1]
+        if a.empty or b.empty:
+            return pd.DataFrame({"idx_a": [], "idx_b": [], "count": []}).astype("int64")
+        same = bool(pdf["bi"].iloc[0] == pdf["bj"].iloc[0])
+        return _block_products(a, b, same, min_count)
+
+    pairs = spread.groupBy("bi", "bj").applyInPandas(per_block_pair, _PAIR_SCHEMA)
+    a = names.select(F.col("idx").alias("idx_a"), F.col("product").alias("product_a"))
+    b = names.select(F.col("idx").alias("idx_b"), F.col("product").alias("product_b"))
+    return pairs.join(a, "idx_a").join(b, "idx_b").select("product_a", "product_b", "count")
+
+
+def _top(pairs: DataFrame, k: int) -> DataFrame:
+    return pairs.orderBy(F.desc("co_occurrence_days"), "product_a", "product_b").limit(k)
 
 
 def cross_sell_pairs(clean: DataFrame, min_count: int = 10, k: int = 20) -> DataFrame:
     """Top product pairs by same-day line pairs (sum over days of lines_a * lines_b)."""
-    pairs = _day_pairs(clean).groupBy("product_a", "product_b").agg(
-        F.sum(F.col("lines_a") * F.col("lines_b")).cast("long").alias("co_occurrence_days")
-    )
-    return _top(pairs, min_count, k)
+    weights = day_products(clean).withColumnRenamed("lines", "w")
+    pairs = pair_counts(weights, min_count).withColumnRenamed("count", "co_occurrence_days")
+    return _top(pairs, k)
 
 
 def cross_sell_pairs_distinct_days(clean: DataFrame, min_count: int = 10, k: int = 20) -> DataFrame:
     """Top product pairs by the number of days on which both sold."""
-    pairs = _day_pairs(clean).groupBy("product_a", "product_b").agg(
-        F.count(F.lit(1)).alias("co_occurrence_days")
-    )
-    return _top(pairs, min_count, k)
+    weights = day_products(clean).select("sale_date", "product", F.lit(1).cast("long").alias("w"))
+    pairs = pair_counts(weights, min_count).withColumnRenamed("count", "co_occurrence_days")
+    return _top(pairs, k)
 
 
 def cross_sell_lift(clean: DataFrame, min_days: int = 10) -> DataFrame:
@@ -61,12 +114,8 @@ def cross_sell_lift(clean: DataFrame, min_days: int = 10) -> DataFrame:
     dp = day_products(clean)
     days_per_product = dp.groupBy("product").agg(F.count(F.lit(1)).alias("days"))
     total_days = dp.agg(F.count_distinct("sale_date")).scalar()
-    both = (
-        _day_pairs(clean)
-        .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("days_both"))
-        .filter(F.col("days_both") >= min_days)
-    )
+    weights = dp.select("sale_date", "product", F.lit(1).cast("long").alias("w"))
+    both = pair_counts(weights, min_days).withColumnRenamed("count", "days_both")
     a = days_per_product.select(F.col("product").alias("product_a"), F.col("days").alias("days_a"))
     b = days_per_product.select(F.col("product").alias("product_b"), F.col("days").alias("days_b"))
     joined = both.join(a, "product_a").join(b, "product_b")
@@ -84,29 +133,97 @@ def cross_sell_lift(clean: DataFrame, min_days: int = 10) -> DataFrame:
     )
 
 
-def frequent_day_itemsets(clean: DataFrame, min_support: float = 0.5, min_size: int = 2) -> DataFrame:
-    """Sets of products sold together on at least `min_support` of the trading days.
+def day_bitmaps(clean: DataFrame) -> tuple[DataFrame, int]:
+    """One row per product: `days_bits`, its sale days as a bitmap of 64-bit words.
 
-    Baskets are the distinct products of each day (bounded by the product
-    count, not by the day's lines); mining uses Spark ML's parallel
-    FP-growth. Returns items (sorted), size, days and support.
+    Bit i is day (first sale date + i). The bitmap length is the calendar
+    span of the data in words, so it grows with time, not with lines.
     """
-    from pyspark.ml.fpm import FPGrowth
+    dp = day_products(clean).select("sale_date", "product")
+    first = dp.agg(F.min("sale_date")).first()[0]
+    span = dp.agg(F.max("sale_date")).first()[0]
+    if first is None:
+        return dp.sparkSession.createDataFrame([], "product string, days_bits array<bigint>"), 0
+    words = (span - first).days // 64 + 1
+    offset = F.datediff("sale_date", F.lit(first))
+    per_word = dp.groupBy("product", (offset / 64).cast("int").alias("w")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (offset % 64).cast("int"))).alias("bits")
+    )
+    bitmaps = per_word.groupBy("product").agg(
+        F.map_from_entries(F.collect_list(F.struct("w", "bits"))).alias("_m")
+    ).select(
+        "product",
+        F.transform(F.sequence(F.lit(0), F.lit(words - 1)), lambda w: F.coalesce(F.col("_m")[w], F.lit(0).cast("long"))).alias(
+            "days_bits"
+        ),
+    )
+    return bitmaps, words
 
-    baskets = day_products(clean).groupBy("sale_date").agg(F.collect_set("product").alias("items"))
-    total_days = baskets.agg(F.count(F.lit(1))).scalar()
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets)
-    sets = model.freqItemsets
-    return (
-        sets.select(
-            F.array_sort("items").alias("items"),
-            F.size("items").alias("size"),
-            F.col("freq").alias("days"),
-        )
-        .filter(F.col("size") >= min_size)
-        .withColumn("support", F.col("days").cast("double") / total_days.cast("double"))
-        .orderBy(F.desc("days"), F.desc("size"), "items")
+
+def _popcount(bits):
+    return F.aggregate(bits, F.lit(0).cast("long"), lambda acc, x: acc + F.bit_count(x).cast("long"))
+
+
+def frequent_day_itemsets(
+    clean: DataFrame, min_support: float = 0.5, max_size: int = 3
+) -> DataFrame:
+    """Sets of 2..max_size products sold together on at least `min_support` of the days.
+
+    Level-wise and exact: frequent pairs come from the block pair counts;
+    each larger level joins two frequent sets that share all but their last
+    product (an equi-join on that prefix) and counts the days of the union
+    by AND-ing the products' day bitmaps. Returns items (name order), size,
+    days and support.
+    """
+    dp = day_products(clean)
+    total_days = dp.agg(F.count_distinct("sale_date")).first()[0]
+    min_days = max(1, int(-(-min_support * total_days // 1))) if total_days else 1
+    bitmaps, _ = day_bitmaps(clean)
+    weights = dp.select("sale_date", "product", F.lit(1).cast("long").alias("w"))
+    pairs = pair_counts(weights, min_days)
+    a = bitmaps.select(F.col("product").alias("product_a"), F.col("days_bits").alias("bits_a"))
+    b = bitmaps.select(F.col("product").alias("product_b"), F.col("days_bits").alias("bits_b"))
+    level = pairs.join(a, "product_a").join(b, "product_b").select(
+        F.array("product_a", "product_b").alias("items"),
+        F.zip_with("bits_a", "bits_b", lambda x, y: x.bitwiseAND(y)).alias("bits"),
+        F.col("count").alias("days"),
     )
+    levels = [level]
+    for size in range(3, max_size + 1):
+        left = level.select(
+            F.slice("items", 1, size - 2).alias("prefix"),
+            F.element_at("items", -1).alias("last_l"),
+            F.col("items").alias("items_l"),
+            F.col("bits").alias("bits_l"),
+        )
+        right = level.select(
+            F.slice("items", 1, size - 2).alias("prefix"),
+            F.element_at("items", -1).alias("last_r"),
+            F.col("bits").alias("bits_r"),
+        )
+        joined = left.join(right, "prefix").filter(F.col("last_l") < F.col("last_r"))
+        bits = F.zip_with("bits_l", "bits_r", lambda x, y: x.bitwiseAND(y))
+        level = (
+            joined.select(
+                F.concat("items_l", F.array("last_r")).alias("items"),
+                bits.alias("bits"),
+            )
+            .withColumn("days", _popcount(F.col("bits")))
+            .filter(F.col("days") >= min_days)
+        )
+        # Each level feeds both sides of the next join: store it once.
+        ensure_checkpoint_dir(level.sparkSession)
+        level = level.checkpoint(eager=True)
+        levels.append(level)
+    out = levels[0]
+    for extra in levels[1:]:
+        out = out.unionByName(extra)
+    return out.select(
+        "items",
+        F.size("items").alias("size"),
+        "days",
+        (F.col("days").cast("double") / F.lit(float(total_days or 1))).alias("support"),
+    ).orderBy(F.desc("days"), F.desc("size"), "items")
 
 
 # Reference SQL (DuckDB dialect).
