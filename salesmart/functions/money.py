@@ -51,7 +51,7 @@ def percent(part: Column, whole: Column, places: int = 2) -> Column:
 
 
 def sql_ratio(num: str, den: str, places: int) -> str:
-    """DuckDB text of num / den rounded half away from zero, for reference SQL.
+    """DuckDB text of num / den rounded half away from zero, for the equivalent SQL.
 
     Operands have at most two decimal places; they are scaled to whole
     cents as HUGEINT so the division is exact integer arithmetic.

@@ -169,7 +169,7 @@ def late_arrivals(clean_with_received: DataFrame, late_after_seconds: int = 86_4
     )
 
 
-# Reference SQL (DuckDB dialect).
+# The same results as DuckDB SQL over pos_lines, product_list and providers; the tests compare them.
 
 _CLEAN = f"({CLEAN_SALES_SQL})"
 

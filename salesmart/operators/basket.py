@@ -226,7 +226,7 @@ def frequent_day_itemsets(
     ).orderBy(F.desc("days"), F.desc("size"), "items")
 
 
-# Reference SQL (DuckDB dialect).
+# The same results as DuckDB SQL over pos_lines, product_list and providers; the tests compare them.
 
 _DAY_PRODUCTS_SQL = f"""
     SELECT sale_date, product, count(*) AS lines FROM ({STAR_LINES_SQL}) GROUP BY sale_date, product

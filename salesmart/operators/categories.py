@@ -92,7 +92,7 @@ def daily_category_revenue(clean: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect).
+# The same results as DuckDB SQL over pos_lines, product_list and providers; the tests compare them.
 
 _STAR = f"({STAR_LINES_SQL})"
 

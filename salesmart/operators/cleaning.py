@@ -221,7 +221,7 @@ def duplicate_sale_ids(raw: DataFrame, clean: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over the views pos_lines, product_list and
+# The same results as DuckDB SQL over pos_lines, product_list and providers; the tests compare them. over the views pos_lines, product_list and
 # providers. Tests compare the Spark operators with these statements.
 # ---------------------------------------------------------------------------
 

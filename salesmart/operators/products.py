@@ -171,7 +171,7 @@ def unsold_products(clean: DataFrame, catalogue: DataFrame) -> DataFrame:
     return small_side(listed).join(sold, "product", "left_anti").orderBy("product")
 
 
-# Reference SQL (DuckDB dialect).
+# The same results as DuckDB SQL over pos_lines, product_list and providers; the tests compare them.
 
 _STAR = f"({STAR_LINES_SQL})"
 

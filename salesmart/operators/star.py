@@ -57,7 +57,7 @@ def fact_sales(clean: DataFrame, products: DataFrame) -> DataFrame:
     return clean.join(ids, "product", "left").select(*FACT_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect).
+# The same results as DuckDB SQL over pos_lines, product_list and providers; the tests compare them.
 
 DIM_PRODUCT_SQL = f"""
     WITH clean AS ({CLEAN_SALES_SQL}),

@@ -93,7 +93,7 @@ def unknown_suppliers(clean: DataFrame, providers: DataFrame) -> DataFrame:
     return per.join(known, "supplier_id", "left_anti").orderBy("supplier_id")
 
 
-# Reference SQL (DuckDB dialect).
+# The same results as DuckDB SQL over pos_lines, product_list and providers; the tests compare them.
 
 _CREDITED = f"""
     SELECT l.*, s.supplier_id AS credited_id, s.supplier, s.city

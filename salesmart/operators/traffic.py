@@ -95,7 +95,7 @@ def peak_share(clean: DataFrame, hours: tuple[int, ...] = PEAK_HOURS) -> DataFra
     )
 
 
-# Reference SQL (DuckDB dialect).
+# The same results as DuckDB SQL over pos_lines, product_list and providers; the tests compare them.
 
 _CLEAN = f"({CLEAN_SALES_SQL})"
 _SEGMENT = """CASE WHEN hour_of_day BETWEEN 7 AND 9 THEN 'morning_peak'

@@ -153,7 +153,7 @@ def star_category_totals(fact: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect).
+# The same results as DuckDB SQL over pos_lines, product_list and providers; the tests compare them.
 
 DAILY_SALES_SQL = f"""
     SELECT sale_date, count(*) AS transactions, CAST(sum(total) AS DECIMAL(38,2)) AS revenue,

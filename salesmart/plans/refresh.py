@@ -282,7 +282,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str, batches: int = 4) ->
     return store.clean()
 
 
-# Reference SQL (DuckDB dialect).
+# The same results as DuckDB SQL over pos_lines, product_list and providers; the tests compare them.
 
 PUBLISH_STAR_SQL = f"""
     SELECT 'fact_sales' AS table_name, count(*) AS row_count FROM ({CLEAN_SALES_SQL})

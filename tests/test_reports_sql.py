@@ -1,4 +1,4 @@
-"""Every report job agrees with its reference SQL on the sample tables."""
+"""Every report job agrees with its DuckDB statement on the sample tables."""
 
 import pytest
 
@@ -85,6 +85,6 @@ def source(request):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, source, name):
+def test_job_matches_duckdb_sql(spark, source, name):
     data_dir, con = source
     assert_same(getattr(jobs, name)(spark, data_dir), con, CASES[name])
