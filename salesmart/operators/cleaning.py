@@ -221,8 +221,8 @@ def duplicate_sale_ids(raw: DataFrame, clean: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# The same results as DuckDB SQL over pos_lines, product_list and providers; the tests compare them. over the views pos_lines, product_list and
-# providers. Tests compare the Spark operators with these statements.
+# The same results as DuckDB SQL over the views pos_lines, product_list and
+# providers; the tests compare the Spark operators with these statements.
 # ---------------------------------------------------------------------------
 
 _NUMBER = r"'-?[0-9]+(\.[0-9]+)?'"
