@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import byte_bpe, filter_lm, language_id, line_dedup, mixing, near_dedup, perplexity, trusted_ratio, vector_dedup
+from salesmart.llm import byte_bpe, filter_lm, language_id, line_dedup, mixing, near_dedup, perplexity, substring_dedup, trusted_ratio, vector_dedup
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -21,6 +21,14 @@ def trusted_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     return perplexity.judged(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), ["doc_id", "lang"])
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: bytes and runs covered by repeated 200-byte strings, and the digest of the rest."""
+    cut = substring_dedup.without_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"), ["doc_id"])
+    removed = (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed")
+    n_spans = F.floor(F.size("spans") / 2).cast("long").alias("n_spans")
+    return cut.select("doc_id", "n_bytes", removed, n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its place when sources are mixed by the square root of their size."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "source", "text")
