@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import base64
 import heapq
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -90,23 +90,32 @@ class Vocabulary:
 
     def merge(self, piece: bytes) -> list[int]:
         """Merge neighbours, lowest rank and then leftmost first, until none can be."""
-        ranks, n = self.ranks, len(piece)
-        after = [*range(1, n + 1), n]  # where the part that starts here ends; 0 once it is merged away
+        get, n = self.ranks.get, len(piece)
+        after = [*range(1, n + 1), n]  # where the part that starts here ends
         before = [*range(-1, n)]
-        heap = [(ranks[pair], i, i + 1, i + 2) for i in range(n - 1) if (pair := piece[i : i + 2]) in ranks]
+        pair = [get(piece[i : i + 2], -1) for i in range(n - 1)] + [-1]  # rank of this part joined with the next
+        heap = [r << 32 | i for i, r in enumerate(pair) if r >= 0]
         heapq.heapify(heap)
         while heap:
-            _, i, mid, end = heapq.heappop(heap)
-            if after[i] != mid or after[mid] != end:
+            top = heapq.heappop(heap)
+            i = top & 0xFFFFFFFF
+            if pair[i] != top >> 32:
                 continue
-            after[i], after[mid], before[end] = end, 0, i
-            if i and (r := ranks.get(piece[before[i] : end])) is not None:
-                heapq.heappush(heap, (r, before[i], i, end))
-            if end < n and (r := ranks.get(piece[i : after[end]])) is not None:
-                heapq.heappush(heap, (r, i, end, after[end]))
+            mid = after[i]
+            end = after[i] = after[mid]
+            pair[mid] = pair[i] = -1
+            before[end] = i
+            if end < n and (r := get(piece[i : after[end]])) is not None:
+                pair[i] = r
+                heapq.heappush(heap, r << 32 | i)
+            if i:
+                j = before[i]
+                pair[j] = r = get(piece[j:end], -1)
+                if r >= 0:
+                    heapq.heappush(heap, r << 32 | j)
         out, i = [], 0
         while i < n:
-            out.append(ranks[piece[i : after[i]]])
+            out.append(self.ranks[piece[i : after[i]]])
             i = after[i]
         return out
 
@@ -132,8 +141,8 @@ def encode(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
                 if len(known) > REMEMBERED:
                     known = {}
                 for new in set(pieces).difference(known):
-                    known[new] = own.encode(new.encode("utf-8", "surrogatepass"))
-                ids = np.fromiter(chain.from_iterable(map(known.__getitem__, pieces)), np.int32)
+                    known[new] = array("i", own.encode(new.encode("utf-8", "surrogatepass"))).tobytes()
+                ids = np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.int32)
                 flat.append(ids)
                 ends.append(ends[-1] + len(ids))
             values = pa.array(np.concatenate([np.zeros(0, np.int32), *flat]))
@@ -154,12 +163,13 @@ def decode(tokens: DataFrame, vocabulary: Broadcast) -> DataFrame:
             table[rank] = token
         table = pa.array(table, pa.large_binary())
         for batch in batches:
-            decoded = [
-                b"" if not ids.is_valid else b"".join(pc.take(table, ids.values).to_pylist())
-                for ids in batch.column("ids")
-            ]
+            ids = pc.fill_null(batch.column("ids"), []) if batch.column("ids").null_count else batch.column("ids")
+            tokens = pc.take(table, ids.flatten())  # their bytes lie one after the other
+            starts = np.frombuffer(tokens.buffers()[1], np.int64)[: len(tokens) + 1] if len(tokens) else np.zeros(1, np.int64)
+            ends = starts[np.append(0, np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False)))]
+            decoded = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends), tokens.buffers()[2]])
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(f.name) for f in kept), pa.array(decoded, pa.binary())],
+                [*(batch.column(f.name) for f in kept), decoded.cast(pa.binary())],
                 [*(f.name for f in kept), "decoded"],
             )
 

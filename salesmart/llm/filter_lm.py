@@ -20,9 +20,9 @@ from pyspark.sql import types as T
 
 from salesmart.llm.scratch import saved
 from salesmart.llm.shards import dealt
-from salesmart.llm.words import mix, utf8, windows, word_hashes
+from salesmart.llm.words import distinct, mix, utf8, windows, word_hashes
 
-STEP = 1.5
+STEP = 2.0
 #: A word in pairs makes up at least this share of all tokens: 100,000 words at most.
 WORD_SHARE = 1e-5
 #: A stored pair makes up at least this share of all tokens: 2,000,000 pairs at most.
@@ -37,7 +37,7 @@ PRIOR = 500.0
 class LogBloom:
     """Approximate counts: never under the rounded count, seldom over it."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, bits_per_entry: int = 12, probes: int = 6):
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, bits_per_entry: int = 12, probes: int = 4):
         levels = (np.log(np.maximum(counts, 1)) / np.log(STEP) + 1e-9).astype(np.int64) + 1
         entries = int(levels.sum())
         self.probes, self.top = probes, int(levels.max(initial=0))
@@ -87,14 +87,14 @@ def _counted(pairs_of: np.ndarray | None):
                     common = pairs_of[np.minimum(at, len(pairs_of) - 1)] == own
                     own = windows(own, 2)[common[1:] & common[:-1]]
                 found.append(own)
-            name, n = np.unique(np.concatenate(found), return_counts=True)
+            name, n = distinct(np.concatenate(found))
             yield pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(n.astype(np.int64))], ["name", "n"])
 
     return run
 
 
 def _wanted(key: tuple, docs: pa.Table) -> pa.Table:
-    names = np.unique(np.concatenate([tokens(t.as_py()) for t in docs.column("text")])).view(np.int64)
+    names = distinct(np.concatenate([tokens(t.as_py()) for t in docs.column("text")]))[0].view(np.int64)
     return pa.table({"shard": pa.array(np.full(len(names), key[0].as_py()), pa.int32()), "name": names})
 
 

@@ -44,7 +44,8 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     bucket = (shingles >> np.uint64(57)).astype(np.int64)
     smallest = np.full(BUCKETS, np.uint64(2**64 - 1))
     # shingles are sorted, so the first of a bucket is its smallest
-    used, first = np.unique(bucket, return_index=True)
+    first = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+    used = bucket[first]
     smallest[used] = shingles[first] << np.uint64(7)
     empty = np.setdiff1d(np.arange(BUCKETS), used, assume_unique=True)
     for i in range(0, len(empty), 16):

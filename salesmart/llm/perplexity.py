@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from salesmart.llm.scratch import saved
 from salesmart.llm.shards import dealt
+from salesmart.llm.words import distinct
 
 ORDER = 4
 BITS = 12
@@ -49,7 +50,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         grams = [ngrams(t.as_py()) for t in batch.column("text") if t.is_valid]
         if grams:
-            gram, n = np.unique(np.concatenate(grams), return_counts=True)
+            gram, n = distinct(np.concatenate(grams))
             yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(n.astype(np.int64))], ["gram", "n"])
 
 
@@ -95,15 +96,20 @@ def _names(grams: np.ndarray) -> np.ndarray:
     out = []
     for k in range(ORDER + 1):
         mask = (1 << BITS * k) - 1
-        out.append(np.unique(grams & mask) | k << BITS * ORDER)
+        out.append(distinct(grams & mask)[0] | k << BITS * ORDER)
         if k < ORDER:
-            out.append(np.unique(grams >> BITS & mask) | k << BITS * ORDER)
-    return np.unique(np.concatenate(out))
+            out.append(distinct(grams >> BITS & mask)[0] | k << BITS * ORDER)
+    return distinct(np.concatenate(out))[0]
+
+
+def _seen(texts: pa.ChunkedArray) -> np.ndarray:
+    """Sorted different n-grams of all texts."""
+    seen = [distinct(ngrams(t.as_py()))[0] for t in texts if t.is_valid]
+    return distinct(np.concatenate([np.zeros(0, np.int64), *seen]))[0]
 
 
 def _wanted(key: tuple, docs: pa.Table) -> pa.Table:
-    seen = [np.unique(ngrams(t.as_py())) for t in docs.column("text") if t.is_valid]
-    names = _names(np.unique(np.concatenate([np.zeros(0, np.int64), *seen])))
+    names = _names(_seen(docs.column("text")))
     return pa.table({"shard": pa.array(np.full(len(names), key[0].as_py()), pa.int32()), "name": names})
 
 
@@ -136,14 +142,13 @@ def with_log_loss(docs: DataFrame, model: DataFrame, carry: list[str]) -> DataFr
         order = np.argsort(found.column("name").to_numpy())
         names, p, backoff = (found.column(c).to_numpy()[order] for c in ("name", "p", "backoff"))
         texts = docs.column("text")
-        known = np.unique(np.concatenate([np.zeros(0, np.int64), *(np.unique(ngrams(t.as_py())) for t in texts if t.is_valid)]))
+        known = _seen(texts)
         logs = log_probabilities(known, names, p.astype(float), backoff.astype(float))
         sizes, losses = [], []
         for text in texts:
-            grams = ngrams(text.as_py() or "")
-            grams.sort()
-            sizes.append(len(grams))
-            losses.append(-logs[np.searchsorted(known, grams)].mean() if len(grams) else None)
+            grams, n = distinct(ngrams(text.as_py() or ""))
+            sizes.append(int(n.sum()))
+            losses.append(-(logs[np.searchsorted(known, grams)] @ n) / n.sum() if len(grams) else None)
         new = [pa.array(sizes, pa.int64()), pa.array(losses, pa.float64())]
         return pa.Table.from_arrays([*(docs.column(c) for c in carry), *new], schema.names)
 

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from salesmart.llm.scratch import saved
 from salesmart.llm.shards import dealt
 from salesmart.llm.suffixes import common_prefixes, suffix_array
-from salesmart.llm.words import mix, utf8
+from salesmart.llm.words import distinct, mix, utf8
 
 LENGTH = 200
 ANCHOR = 96
@@ -37,7 +37,7 @@ def stretches(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First start, end of starts and anchor of each run of strings with the same anchor."""
     if len(data) < LENGTH:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    h, size, half = _BYTES[np.frombuffer(data, np.uint8)], 1, None
+    h, size, half = np.take(_BYTES, np.frombuffer(data, np.uint8)), 1, None
     for odd in _ODD[:6]:
         half, h = h, h[:-size] * odd + h[size:]
         size *= 2
@@ -52,7 +52,7 @@ def stretches(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _anchors(key: tuple, docs: pa.Table) -> pa.Table:
     found = [stretches(utf8(t.as_py()))[2] for t in docs.column("text")]
-    anchor, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
+    anchor, n = distinct(np.concatenate([np.zeros(0, np.uint64), *found]))
     return pa.table({"shard": pa.array(np.full(len(n), key[0].as_py()), pa.int32()), "anchor": anchor.view(np.int64), "n": n.astype(np.int32)})
 
 

@@ -12,15 +12,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.llm.scratch import saved
-from salesmart.llm.words import _SPACE, utf8, windows, word_hashes
+from salesmart.llm.words import distinct, utf8, windows, word_hashes
 
 BUCKETS = 1 << 16
-SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
+SYMBOLS = "#*$%&|<>"
+SPACES = " \t\n\v\f\r"
 #: Weight of the corpus's own shares in the trusted ones, in n-grams.
 PRIOR = 1000.0
 
@@ -35,11 +37,12 @@ def buckets(data: bytes) -> np.ndarray:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     raw, trusted = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
     for batch in batches:
-        for text, trust in zip(batch.column("text"), batch.column("trusted").to_pylist()):
-            found = buckets(utf8(text.as_py()))
-            np.add.at(raw, found, 1)
-            if trust:
-                np.add.at(trusted, found, 1)
+        texts, trust = batch.column("text"), batch.column("trusted")
+        for own, total in ((trust, trusted), (pc.invert(trust), raw)):
+            found = [buckets(utf8(text.as_py())) for text in texts.filter(own)]
+            for i in range(0, len(found), 100):
+                total += np.bincount(np.concatenate(found[i : i + 100]), minlength=BUCKETS)
+    raw += trusted
     used = np.flatnonzero(raw)
     columns = [pa.array(used.astype(np.int32)), pa.array(raw[used]), pa.array(trusted[used])]
     yield pa.RecordBatch.from_arrays(columns, ["bucket", "raw", "trusted"])
@@ -66,19 +69,22 @@ def log_ratios(docs: DataFrame, labels: DataFrame, max_trusted: int = 50_000) ->
     return np.log((trusted + PRIOR * share) / (trusted.sum() + PRIOR) / share)
 
 
-def text_counts(data: bytes) -> tuple[int, ...]:
+def text_counts(text: str) -> tuple[int, ...]:
     """Words, characters in words, symbols, repeated lines and words in repeated passages of eight."""
-    codes = np.frombuffer(data, np.uint8)
+    data = utf8(text)
     words = word_hashes(data, fold=False)
-    inside = ~_SPACE[codes] & ((codes & 0xC0) != 0x80)
+    inside = len(text) - sum(map(text.count, SPACES))
     lines = [line for line in data.split(b"\n") if line.strip()]
     passages = windows(words, 8)
-    _, group, n = np.unique(passages, return_inverse=True, return_counts=True)
-    again = np.flatnonzero(n[group] > 1) if len(passages) else np.zeros(0, int)
-    edges = np.zeros(len(words) + 1, int)
-    np.add.at(edges, again, 1)
-    np.add.at(edges, again + 8, -1)
-    return len(words), int(inside.sum()), int(SYMBOLS[codes].sum()), len(lines) - len(set(lines)), int((np.cumsum(edges) > 0).sum())
+    values, n = distinct(passages)
+    repeated = 0
+    if len(values) < len(passages):
+        again = np.flatnonzero(np.isin(passages, values[n > 1]))
+        edges = np.zeros(len(words) + 1, int)
+        edges[again] += 1
+        edges[again + 8] -= 1
+        repeated = int((np.cumsum(edges) > 0).sum())
+    return len(words), inside, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), repeated
 
 
 ADDED = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, log_ratio double, kept boolean"
@@ -100,8 +106,8 @@ def judged(docs: DataFrame, labels: DataFrame, carry: list[str] | None = None, l
         for batch in batches:
             rows = []
             for text in batch.column("text"):
-                data = utf8(text.as_py())
-                counts = text_counts(data)
+                text = text.as_py() or ""
+                data, counts = utf8(text), text_counts(text)
                 failed = counts[0] < 20 or 100 * counts[4] > 30 * counts[0]
                 ratio = float(ratios[buckets(data)].mean()) if len(data) > 3 else 0.0
                 rows.append((*counts, failed, ratio, not failed and ratio >= least))

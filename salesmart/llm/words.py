@@ -6,14 +6,14 @@ feed and carriage return; unless told otherwise, A-Z count as a-z. Hashes are 64
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
+from pyspark import TaskContext
 
-_RANDOM = np.random.Generator(np.random.PCG64(20240229))
-_BYTE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_PLACE = _RANDOM.integers(1, 2**63, 1 << 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, *range(9, 14)]] = True
-_BYTE[_SPACE] = 0
+_ODD = np.random.Generator(np.random.PCG64(20240229)).integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Spark gives all its Python workers one seed, 0 unless the environment names another.
+_SEEDED_APART = os.environ.get("PYTHONHASHSEED", "random") == "random"
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -29,36 +29,31 @@ def utf8(text: str | None) -> bytes:
 
 def word_hashes(data: bytes, fold: bool = True) -> np.ndarray:
     """One hash per word of UTF-8 `data`, in text order; without `fold`, case counts."""
-    codes = np.frombuffer(data.lower() if fold else data, np.uint8)
-    if not len(codes):
-        return np.zeros(0, np.uint64)
-    space = _SPACE[codes]
-    first = ~space
-    first[1:] &= space[:-1]
-    starts = np.flatnonzero(first)
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    codes = codes[starts[0] :]
-    starts = starts - starts[0]
-    place = np.arange(len(codes)) - np.repeat(starts, np.diff(starts, append=len(codes)))
-    weight = _PLACE[place & 0xFFFF]
-    if place.max() > 0xFFFF:
-        weight = weight * ((place >> 16).astype(np.uint64) * np.uint64(2) + np.uint64(1))
-    return mix(np.add.reduceat(_BYTE[codes] * weight, starts))
+    if _SEEDED_APART and TaskContext.get() is not None:
+        raise RuntimeError("workers hash words differently; set PYTHONHASHSEED to a number")
+    words = (data.lower() if fold else data).split()
+    return mix(np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64))
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted different values, and how often each occurs."""
+    values = np.sort(values)
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.zeros(0, np.int64)
+    return values[first], np.diff(np.append(first, len(values)))
 
 
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
-    """One hash per run of `size` consecutive word hashes, in text order."""
+    """One hash per run of `size` (64 at most) consecutive word hashes, in text order."""
     n = len(hashes) - size + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
     total = np.zeros(n, np.uint64)
     for i in range(size):
-        total += hashes[i : i + n] * _PLACE[i]
+        total += hashes[i : i + n] * _ODD[i]
     return mix(total)
 
 
 def shingle_set(data: bytes, size: int = 5) -> np.ndarray:
     """Sorted distinct shingles; a shorter text is one shingle, no words give none."""
     hashes = word_hashes(data)
-    return np.unique(windows(hashes, min(size, len(hashes)) or size))
+    return distinct(windows(hashes, min(size, len(hashes)) or size))[0]
