@@ -4,7 +4,7 @@ A window without PARTITION BY sends every row to one task. For tables that
 grow with the data (products, product names) this module instead
 range-partitions the rows on the sort key, numbers and sums them inside each
 slice, and adds the counts and totals of all earlier slices. The per-slice
-totals are tiny (one row per slice and group), so only they are broadcast.
+totals are small: one row per slice and group.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ def sequence(
         cols.append(F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_tot_before"))
         cols.append(F.sum("_tot").over(Window.partitionBy(*within)).alias("_grand"))
     # One row per (group, slice): bounded by the number of slices times groups.
-    offsets = F.broadcast(per_slice.select(*cols))
+    offsets = per_slice.select(*cols)
 
     joined = local.join(offsets, _null_safe_on(local, offsets, [*within, "_slice"]))
     out = joined.select(

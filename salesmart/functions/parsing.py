@@ -15,8 +15,8 @@ from pyspark.sql.types import DecimalType
 from .money import MONEY
 
 # The only accepted shapes of a number and of a sale time.
-NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def is_number(text: Column) -> Column:

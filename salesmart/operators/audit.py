@@ -3,8 +3,8 @@ line-level exception lists (price deviations, total mismatches, unknown
 names, late arrivals).
 
 Every check is an aggregate with partial, map-side combining, so a check
-costs one pass over its input whatever the key distribution. Catalogue
-and supplier master are small hand-kept tables, broadcast after a size check.
+costs one pass over its input whatever the key distribution. Spark
+chooses how to join catalogue and supplier master by their sizes in bytes.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.joins import small_side
 from ..functions.money import money_sum, percent, sql_percent
 from .cleaning import CLEAN_SALES_SQL, FLAGGED_LINES_SQL
 from .star import DIM_PRODUCT_SQL, FACT_SALES_SQL
@@ -51,7 +50,7 @@ def sales_audit(
     end: dt.date = PERIOD_END,
 ) -> DataFrame:
     """Violations per data rule of the clean sales table (0 where a rule holds)."""
-    known = small_side(catalogue.select(F.col("category").alias("_known")).distinct())
+    known = catalogue.select(F.col("category").alias("_known")).distinct()
     lines = clean.join(known, clean["category"] == known["_known"], "left")
     per_line = lines.agg(
         F.count_if(F.col("unit_price").isNull() | F.col("total").isNull()).alias("missing_amount"),
@@ -115,7 +114,7 @@ def star_audit(clean: DataFrame, dim: DataFrame, fact: DataFrame) -> DataFrame:
 
 def price_deviation_lines(clean: DataFrame, catalogue: DataFrame, tolerance: str = "0.03") -> DataFrame:
     """Clean lines sold more than `tolerance` (a fraction) away from the list price."""
-    prices = small_side(catalogue.select("product", "list_price").distinct())
+    prices = catalogue.select("product", "list_price").distinct()
     joined = clean.join(prices, "product").filter(F.col("list_price") != 0)
     off = F.abs(F.col("unit_price") - F.col("list_price")) > F.col("list_price") * F.lit(tolerance).cast("decimal(4,2)")
     return joined.filter(off).select(
@@ -150,7 +149,7 @@ def unknown_products(clean: DataFrame, catalogue: DataFrame) -> DataFrame:
         .groupBy("product")
         .agg(F.count(F.lit(1)).alias("lines"), money_sum("total").alias("revenue"))
     )
-    names = small_side(catalogue.select("product").distinct())
+    names = catalogue.select("product").distinct()
     return per.join(names, "product", "left_anti").orderBy(F.desc("lines"), "product")
 
 

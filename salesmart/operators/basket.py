@@ -133,99 +133,6 @@ def cross_sell_lift(clean: DataFrame, min_days: int = 10) -> DataFrame:
     )
 
 
-def day_bitmaps(clean: DataFrame) -> tuple[DataFrame, int]:
-    """One row per product: `days_bits`, its sale days as a bitmap of 64-bit words.
-
-    Bit i is day (first sale date + i). The bitmap length is the calendar
-    span of the data in words, so it grows with time, not with lines.
-    """
-    dp = day_products(clean).select("sale_date", "product")
-    first = dp.agg(F.min("sale_date")).first()[0]
-    span = dp.agg(F.max("sale_date")).first()[0]
-    if first is None:
-        return dp.sparkSession.createDataFrame([], "product string, days_bits array<bigint>"), 0
-    words = (span - first).days // 64 + 1
-    offset = F.datediff("sale_date", F.lit(first))
-    per_word = dp.groupBy("product", (offset / 64).cast("int").alias("w")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (offset % 64).cast("int"))).alias("bits")
-    )
-    bitmaps = per_word.groupBy("product").agg(
-        F.map_from_entries(F.collect_list(F.struct("w", "bits"))).alias("_m")
-    ).select(
-        "product",
-        F.transform(F.sequence(F.lit(0), F.lit(words - 1)), lambda w: F.coalesce(F.col("_m")[w], F.lit(0).cast("long"))).alias(
-            "days_bits"
-        ),
-    )
-    return bitmaps, words
-
-
-def _popcount(bits):
-    return F.aggregate(bits, F.lit(0).cast("long"), lambda acc, x: acc + F.bit_count(x).cast("long"))
-
-
-def frequent_day_itemsets(
-    clean: DataFrame, min_support: float = 0.5, max_size: int = 3
-) -> DataFrame:
-    """Sets of 2..max_size products sold together on at least `min_support` of the days.
-
-    Level-wise and exact: frequent pairs come from the block pair counts;
-    each larger level joins two frequent sets that share all but their last
-    product (an equi-join on that prefix) and counts the days of the union
-    by AND-ing the products' day bitmaps. Returns items (name order), size,
-    days and support.
-    """
-    dp = day_products(clean)
-    total_days = dp.agg(F.count_distinct("sale_date")).first()[0]
-    min_days = max(1, int(-(-min_support * total_days // 1))) if total_days else 1
-    bitmaps, _ = day_bitmaps(clean)
-    weights = dp.select("sale_date", "product", F.lit(1).cast("long").alias("w"))
-    pairs = pair_counts(weights, min_days)
-    a = bitmaps.select(F.col("product").alias("product_a"), F.col("days_bits").alias("bits_a"))
-    b = bitmaps.select(F.col("product").alias("product_b"), F.col("days_bits").alias("bits_b"))
-    level = pairs.join(a, "product_a").join(b, "product_b").select(
-        F.array("product_a", "product_b").alias("items"),
-        F.zip_with("bits_a", "bits_b", lambda x, y: x.bitwiseAND(y)).alias("bits"),
-        F.col("count").alias("days"),
-    )
-    levels = [level]
-    for size in range(3, max_size + 1):
-        left = level.select(
-            F.slice("items", 1, size - 2).alias("prefix"),
-            F.element_at("items", -1).alias("last_l"),
-            F.col("items").alias("items_l"),
-            F.col("bits").alias("bits_l"),
-        )
-        right = level.select(
-            F.slice("items", 1, size - 2).alias("prefix"),
-            F.element_at("items", -1).alias("last_r"),
-            F.col("bits").alias("bits_r"),
-        )
-        joined = left.join(right, "prefix").filter(F.col("last_l") < F.col("last_r"))
-        bits = F.zip_with("bits_l", "bits_r", lambda x, y: x.bitwiseAND(y))
-        level = (
-            joined.select(
-                F.concat("items_l", F.array("last_r")).alias("items"),
-                bits.alias("bits"),
-            )
-            .withColumn("days", _popcount(F.col("bits")))
-            .filter(F.col("days") >= min_days)
-        )
-        # Each level feeds both sides of the next join: store it once.
-        ensure_checkpoint_dir(level.sparkSession)
-        level = level.checkpoint(eager=True)
-        levels.append(level)
-    out = levels[0]
-    for extra in levels[1:]:
-        out = out.unionByName(extra)
-    return out.select(
-        "items",
-        F.size("items").alias("size"),
-        "days",
-        (F.col("days").cast("double") / F.lit(float(total_days or 1))).alias("support"),
-    ).orderBy(F.desc("days"), F.desc("size"), "items")
-
-
 # The same results as DuckDB SQL over pos_lines, product_list and providers; the tests compare them.
 
 _DAY_PRODUCTS_SQL = f"""

@@ -5,20 +5,21 @@ day) and are fitted with ordinary aggregates and joins, so fitting scales
 with the number of days and products, not with the lines.
 
 Daily revenue: revenue = level x weekday factor x month factor. Factors are
-average revenue per weekday and per calendar month over the last
-`history_days` of training data, relative to the overall average; the level
+average revenue per weekday and per calendar month over all training data,
+relative to the overall average; the level
 is the factor-adjusted mean of the last `level_days` training dates.
 
 Product demand: next-week units of each product as a blend of its last-week
 and last-four-week daily rates, the usual restocking rule of thumb that
-smooths single-week noise but still follows a recent trend.
+smooths single-week noise but still follows a recent trend. A product without
+a sale in those four weeks gets its mean rate since its first sale.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .revenue import daily_revenue
@@ -30,7 +31,7 @@ def _factor(df: DataFrame, key: str, value: str, overall) -> DataFrame:
 
 
 def daily_revenue_forecast(
-    clean: DataFrame, holdout: int = 28, history_days: int = 400, level_days: int = 14
+    clean: DataFrame, holdout: int = 28, level_days: int = 14
 ) -> DataFrame:
     """Forecast of the last `holdout` dates present, fitted on the dates before them.
 
@@ -46,12 +47,10 @@ def daily_revenue_forecast(
     )
     test = daily.filter(F.col("_back") <= holdout)
     train = daily.filter(F.col("_back") > holdout).withColumn("_rev", F.col("revenue").cast("double"))
-    cutoff = test.agg(F.min("sale_date")).scalar()
-    recent = train.filter(F.col("sale_date") >= F.date_sub(cutoff, history_days))
 
-    overall = recent.agg(F.avg("_rev")).scalar()
-    weekday = _factor(recent, "dow", "_rev", overall)
-    adjusted = recent.join(F.broadcast(weekday), "dow").withColumn("_adj", F.col("_rev") / F.col("dow_factor"))
+    overall = train.agg(F.avg("_rev")).scalar()
+    weekday = _factor(train, "dow", "_rev", overall)
+    adjusted = train.join(F.broadcast(weekday), "dow").withColumn("_adj", F.col("_rev") / F.col("dow_factor"))
     month = _factor(adjusted, "month", "_adj", overall)
 
     def with_factors(df: DataFrame) -> DataFrame:
@@ -84,25 +83,31 @@ def product_demand_forecast(
 ) -> DataFrame:
     """Units expected per product over the `horizon` days after `as_of`.
 
-    `as_of` defaults to the last sale date. Only products sold in the
-    `long_days` up to `as_of` get a forecast. Returns product, category,
+    `as_of` defaults to the last sale date. Every product sold by then
+    gets a row; those unsold for `long_days` are forecast at their mean rate
+    since their first sale. Returns product, category,
     as_of_date, units_last_7d, units_last_28d, forecast_units.
     """
     end = F.lit(as_of) if as_of else clean.agg(F.max("sale_date")).scalar()
     window_start = F.date_sub(end, long_days - 1)
     short_start = F.date_sub(end, short_days - 1)
-    recent = clean.filter((F.col("sale_date") >= window_start) & (F.col("sale_date") <= end))
+    day, none = F.col("sale_date"), F.lit(0).cast("long")
+
+    def units(since) -> Column:
+        return F.coalesce(F.sum(F.when((day >= since) & (day <= end), F.col("quantity"))).cast("long"), none)
+
     per = per_product(
-        recent,
-        attrs_from=clean,
-        units_long=F.sum("quantity").cast("long"),
-        units_short=F.coalesce(F.sum(F.when(F.col("sale_date") >= short_start, F.col("quantity"))), F.lit(0)).cast(
-            "long"
-        ),
-    )
-    rate = F.lit(weight_short) * F.col("units_short") / short_days + F.lit(1 - weight_short) * F.col(
+        clean,
+        first_sale=F.min("sale_date"),
+        units_all=F.coalesce(F.sum(F.when(day <= end, F.col("quantity"))).cast("long"), none),
+        units_long=units(window_start),
+        units_short=units(short_start),
+        recent=F.max((day >= window_start) & (day <= end)),
+    ).filter(F.col("first_sale") <= end)
+    blend = F.lit(weight_short) * F.col("units_short") / short_days + F.lit(1 - weight_short) * F.col(
         "units_long"
     ) / long_days
+    rate = F.when(F.col("recent"), blend).otherwise(F.col("units_all") / (F.datediff(end, "first_sale") + 1))
     return per.select(
         "product",
         "category",

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import sale_year
-from ..functions.joins import small_side
 from ..functions.money import MONEY, SHARE, money_sum, percent, ratio, sql_percent, sql_ratio
 from ..functions.ordering import sequence
 from .cleaning import CLEAN_SALES_SQL
@@ -168,7 +167,7 @@ def unsold_products(clean: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Catalogue products whose exact name never appears on a clean line."""
     sold = clean.filter(F.col("product").isNotNull()).select("product").distinct()
     listed = catalogue.select("product", "category", "list_price", "supplier_id").distinct()
-    return small_side(listed).join(sold, "product", "left_anti").orderBy("product")
+    return listed.join(sold, "product", "left_anti").orderBy("product")
 
 
 # The same results as DuckDB SQL over pos_lines, product_list and providers; the tests compare them.

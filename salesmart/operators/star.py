@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.joins import small_side
 from ..functions.ordering import sequence
 from ..schema import FACT_COLUMNS
 from .cleaning import CLEAN_SALES_SQL
@@ -53,7 +52,7 @@ def dim_supplier(providers: DataFrame) -> DataFrame:
 
 def fact_sales(clean: DataFrame, products: DataFrame) -> DataFrame:
     """Each clean line with its product_id; never adds or loses a line."""
-    ids = small_side(products.select("product", "product_id"))
+    ids = products.select("product", "product_id")
     return clean.join(ids, "product", "left").select(*FACT_COLUMNS)
 
 

@@ -2,8 +2,8 @@
 first clean line (through the product dimension), not to each line's own
 supplier id; `unknown_suppliers` is the exception, checking the lines' ids.
 
-The supplier master is a small hand-kept table: it is broadcast after a
-size check, and the line-level work is one partial aggregate per product.
+The line-level work is one partial aggregate per product; Spark chooses how
+to join its result with the supplier master by their sizes in bytes.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import sale_year
-from ..functions.joins import small_side
 from ..functions.money import MONEY, SHARE, money_sum, percent, ratio, sql_percent, sql_ratio
 from .cleaning import CLEAN_SALES_SQL
 from .revenue import growth_columns
@@ -27,7 +26,7 @@ def _all() -> Window:
 
 def _credited(clean: DataFrame, providers: DataFrame, *grain: str, **aggs) -> DataFrame:
     per = per_product(clean, *grain, **aggs)
-    suppliers = small_side(dim_supplier(providers))
+    suppliers = dim_supplier(providers)
     return per.join(suppliers, "supplier_id")
 
 
@@ -89,7 +88,7 @@ def unknown_suppliers(clean: DataFrame, providers: DataFrame) -> DataFrame:
         .groupBy("supplier_id")
         .agg(F.count(F.lit(1)).alias("lines"), money_sum("total").alias("revenue"))
     )
-    known = small_side(providers.select("supplier_id"))
+    known = providers.select("supplier_id")
     return per.join(known, "supplier_id", "left_anti").orderBy("supplier_id")
 
 

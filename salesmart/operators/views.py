@@ -1,8 +1,8 @@
 """Standard views and summary tables over the clean sales lines.
 
 `clean` is the clean sales table (one row per kept line). Product and
-category views aggregate lines per product first and attach the product's
-first-line attributes afterwards, so the join is per product, not per line.
+category views aggregate lines per product, taking the product's first-line
+attributes along, so the lines are read and shuffled once.
 """
 
 from __future__ import annotations
@@ -12,22 +12,23 @@ from pyspark.sql import functions as F
 
 from ..functions.money import MONEY, money_sum, ratio, sql_ratio
 from .cleaning import CLEAN_SALES_SQL
-from .star import STAR_LINES_SQL, product_attributes
+from .star import STAR_LINES_SQL
 
 
-def per_product(clean: DataFrame, *grain: str, attrs_from: DataFrame | None = None, **aggs) -> DataFrame:
-    """Aggregate clean lines with a product by (product, *grain), then attach
-    the product's dimension attributes (category, supplier_id).
+def per_product(clean: DataFrame, *grain: str, **aggs) -> DataFrame:
+    """Aggregate clean lines with a product by (product, *grain), with the
+    category and supplier_id of the product's first line.
 
-    Attributes come from `attrs_from` (all clean lines) when `clean` is only
-    a slice of them.
+    One aggregation of the lines gives both; with a finer grain, the first line
+    is then chosen among the product's few aggregated rows.
     """
-    metrics = clean.filter(F.col("product").isNotNull()).groupBy("product", *grain).agg(
-        *[c.alias(n) for n, c in aggs.items()]
+    first = F.min(F.struct("feed_seq", "category", "supplier_id"))
+    per = clean.filter(F.col("product").isNotNull()).groupBy("product", *grain).agg(
+        *[c.alias(n) for n, c in aggs.items()], first.alias("_first")
     )
-    source = clean if attrs_from is None else attrs_from
-    attrs = product_attributes(source).select("product", "category", "supplier_id")
-    return metrics.join(attrs, "product")
+    if grain:
+        per = per.withColumn("_first", F.min("_first").over(Window.partitionBy("product")))
+    return per.select("product", *grain, *aggs, "_first.category", "_first.supplier_id")
 
 
 def daily_sales(clean: DataFrame) -> DataFrame:

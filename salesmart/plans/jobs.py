@@ -262,10 +262,6 @@ def cross_sell_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket.cross_sell_lift(_clean(spark, data_dir))
 
 
-def frequent_day_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return basket.frequent_day_itemsets(_clean(spark, data_dir))
-
-
 # Audits -------------------------------------------------------------------------------------------------
 
 

@@ -1,9 +1,8 @@
 """Jobs that store tables: clean and quarantine tables, the published star,
 CSV exports, the nightly run and the incremental load.
 
-Locations come from `salesmart.sources.storage`: every job writes below
-`run_dir(spark, job, data_dir)`, replacing earlier copies, so a rerun leaves
-the same tables as one run. Stored tables are read back for the next step,
+Locations come from `salesmart.sources.storage`: every run writes to a folder
+of its own, and published names switch to it once its tables are complete. Stored tables are read back for the next step,
 which also cuts the lineage of long jobs.
 """
 
@@ -14,6 +13,7 @@ import math
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from ..operators import cleaning, star, views
 from ..operators.cleaning import CLEAN_SALES_SQL
@@ -21,9 +21,11 @@ from ..operators.star import DIM_PRODUCT_SQL
 from ..schema import CLEAN_COLUMNS, CLEAN_SALES, REJECTED_LINES
 from ..sources.csv_export import read_csv, write_csv
 from ..sources.feed import read_pos_lines, read_providers
-from ..sources.storage import register_table, run_dir, write_table
+from ..sources.storage import new_run_dir, register_table, run_dir, write_table
 
 
+SEEN_IDS = StructType([StructField("sale_id", LongType())])
+
 # Clean and quarantine tables ------------------------------------------------------
 
 
@@ -45,7 +47,7 @@ def write_clean_and_quarantine(raw: DataFrame, clean_path: str, rejected_path: s
 
 
 def _cleaned(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
-    base = run_dir(spark, job, data_dir)
+    base = new_run_dir(spark, job, data_dir)
     clean_path, rejected_path = f"{base}/clean_sales", f"{base}/rejected_lines"
     write_clean_and_quarantine(read_pos_lines(spark, data_dir), clean_path, rejected_path)
     return clean_path, rejected_path
@@ -71,7 +73,7 @@ STAR_TABLES = ("fact_sales", "dim_product", "dim_supplier")
 def publish_star_tables(clean: DataFrame, providers: DataFrame, star_dir: str) -> dict[str, DataFrame]:
     """Write fact_sales, dim_product and dim_supplier, register them and the views.
 
-    Each table replaces its earlier copy. The product dimension is written
+    The tables' names lead to this copy once all three are complete. The product dimension is written
     first and the fact is built against the stored dimension. The views
     daily_sales, product_totals and category_totals are (re)defined over
     the stored tables.
@@ -82,17 +84,30 @@ def publish_star_tables(clean: DataFrame, providers: DataFrame, star_dir: str) -
     dim = spark.read.parquet(f"{star_dir}/dim_product")
     write_table(star.fact_sales(clean, dim), f"{star_dir}/fact_sales")
     tables = {name: register_table(spark, name, f"{star_dir}/{name}") for name in STAR_TABLES}
+    _register_views(tables)
+    return tables
+
+
+def load_star(spark: SparkSession, star_dir: str) -> dict[str, DataFrame]:
+    """Open a published star in this session: its three tables, and the three views over them."""
+    tables = {name: spark.read.parquet(f"{star_dir}/{name}") for name in STAR_TABLES}
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
+    _register_views(tables)
+    return tables
+
+
+def _register_views(tables: dict[str, DataFrame]) -> None:
     views.star_daily_sales(tables["fact_sales"]).createOrReplaceTempView("daily_sales")
     views.star_product_totals(tables["fact_sales"], tables["dim_product"]).createOrReplaceTempView("product_totals")
     views.star_category_totals(tables["fact_sales"], tables["dim_product"]).createOrReplaceTempView(
         "category_totals"
     )
-    return tables
 
 
-def _table_counts(spark: SparkSession) -> DataFrame:
+def _table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     parts = [
-        spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
+        tables[name].agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
         )
         for name in STAR_TABLES
@@ -106,8 +121,8 @@ def _table_counts(spark: SparkSession) -> DataFrame:
 def publish_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star schema; return row counts of the stored tables read back by name."""
     clean = cleaning.clean_sales(read_pos_lines(spark, data_dir))
-    publish_star_tables(clean, read_providers(spark, data_dir), run_dir(spark, "star", data_dir))
-    return _table_counts(spark)
+    tables = publish_star_tables(clean, read_providers(spark, data_dir), new_run_dir(spark, "star", data_dir))
+    return _table_counts(tables)
 
 
 # CSV exports ------------------------------------------------------------------------------
@@ -137,7 +152,7 @@ def export_bundle(clean: DataFrame, dim_product: DataFrame, dim_supplier: DataFr
 
 def export_csv_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export products, suppliers, clean sales and the daily summary as CSV."""
-    base = run_dir(spark, "export", data_dir)
+    base = new_run_dir(spark, "export", data_dir)
     clean_path = f"{base}/clean_sales"
     write_table(cleaning.clean_sales(read_pos_lines(spark, data_dir)), clean_path)
     clean = spark.read.schema(CLEAN_SALES).parquet(clean_path)
@@ -155,7 +170,7 @@ def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     The feed is read and cleaned once; every later step reads the stored
     clean table. The cleaning counts are stored as `cleaning_report`.
     """
-    base = run_dir(spark, "nightly", data_dir)
+    base = new_run_dir(spark, "nightly", data_dir)
     report = write_clean_and_quarantine(
         read_pos_lines(spark, data_dir), f"{base}/clean_sales", f"{base}/rejected_lines"
     )
@@ -174,8 +189,9 @@ class CleanStore:
 
     Layout under `path`: clean/, rejected/ and seen/ are Parquet tables
     partitioned by `batch`; commits/ holds one small JSON file per committed
-    batch. Writing a batch replaces only its own partitions, so rerunning
-    a batch leaves the same rows.
+    batch. Writing a batch replaces its own folders as a whole, so running a
+    batch again, with the same or other lines, leaves nothing of the first run.
+    seen/ holds only the ids that are new in a batch.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -188,36 +204,31 @@ class CleanStore:
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(p)
 
-    def _write(self, df: DataFrame, sub: str) -> None:
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(f"{self.path}/{sub}")
-        )
+    def _write(self, df: DataFrame, sub: str, batch: int) -> None:
+        df.drop("batch").write.mode("overwrite").parquet(f"{self.path}/{sub}/batch={batch}")
+
+    def _read(self, sub: str, schema: StructType) -> DataFrame:
+        schema = StructType([*schema.fields, StructField("batch", IntegerType())])
+        if not self._exists(sub):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{sub}")
 
     def merge_batch(self, lines: DataFrame, batch: int) -> None:
-        """Clean one batch of feed lines against every id seen in earlier batches."""
+        """Clean one batch of feed lines against every id seen in earlier batches.
+
+        Only the first copy of each id in the batch is looked up.
+        """
         flagged = cleaning.flag_lines(lines)
-        if self._exists("seen"):
-            seen = (
-                self.spark.read.parquet(f"{self.path}/seen")
-                .filter(F.col("batch") < batch)
-                .select("sale_id")
-                .distinct()
-                .withColumn("_seen", F.lit(True))
-            )
-            flagged = flagged.join(seen, flagged["sale_id"].eqNullSafe(seen["sale_id"]), "left").drop(
-                seen["sale_id"]
-            )
-            flagged = flagged.withColumn(
-                "reason", F.when(F.col("_seen").isNotNull(), F.lit("duplicate")).otherwise(F.col("reason"))
-            )
-        flagged = flagged.withColumn("batch", F.lit(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        again = F.coalesce(F.col("reason") == "duplicate", F.lit(False))
+        seen = self._read("seen", SEEN_IDS).filter(F.col("batch") < batch).select(F.col("sale_id").alias("_id"), F.lit(True).alias("_seen"))
+        firsts = flagged.filter(~again).join(seen, F.col("sale_id").eqNullSafe(F.col("_id")), "left").drop("_id")
+        firsts = firsts.withColumn("reason", F.when(F.col("_seen"), "duplicate").otherwise(F.col("reason")))
+        flagged = firsts.unionByName(flagged.filter(again).withColumn("_seen", F.lit(True)))
+        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self._write(cleaning.clean_from_flags(flagged).withColumn("batch", F.lit(batch)), "clean")
-            self._write(cleaning.rejected_from_flags(flagged).withColumn("batch", F.lit(batch)), "rejected")
-            self._write(flagged.select("sale_id", "batch").distinct(), "seen")
+            self._write(cleaning.clean_from_flags(flagged), "clean", batch)
+            self._write(cleaning.rejected_from_flags(flagged), "rejected", batch)
+            self._write(flagged.filter("_seen IS NULL").select("sale_id"), "seen", batch)
         finally:
             flagged.unpersist()
 
@@ -236,16 +247,11 @@ class CleanStore:
 
     def clean(self) -> DataFrame:
         """Every clean line loaded so far."""
-        if not self._exists("clean"):
-            return self.spark.createDataFrame([], CLEAN_SALES)
-        return self.spark.read.parquet(f"{self.path}/clean").select(*CLEAN_COLUMNS)
+        return self._read("clean", CLEAN_SALES).select(*CLEAN_COLUMNS)
 
     def clean_batch(self, batch: int) -> DataFrame:
         """The clean lines of one batch."""
-        if not self._exists("clean"):
-            return self.spark.createDataFrame([], CLEAN_SALES)
-        df = self.spark.read.parquet(f"{self.path}/clean")
-        return df.filter(F.col("batch") == batch).select(*CLEAN_COLUMNS)
+        return self._read("clean", CLEAN_SALES).filter(F.col("batch") == batch).select(*CLEAN_COLUMNS)
 
 
 def load_increments(spark: SparkSession, raw: DataFrame, store: CleanStore, batch_span: int) -> int:

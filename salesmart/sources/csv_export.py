@@ -25,6 +25,9 @@ _OPTIONS = {
     "timestampFormat": TIME_FORMAT,
     "dateFormat": "yyyy-MM-dd",
     "lineSep": "\n",
+    # Spark would otherwise cut spaces off both ends of every text.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

@@ -13,10 +13,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.salesmart.output.dir"
+DATABASE_CONF = "spark.salesmart.database"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -52,6 +54,15 @@ def run_dir(spark: SparkSession, job: str, source: str) -> str:
     return f"{output_root(spark)}/{job}/{name}-{digest}"
 
 
+def new_run_dir(spark: SparkSession, job: str, source: str) -> str:
+    """A folder of its own for one run of a job.
+
+    Runs at the same time cannot disturb each other, and what an earlier run
+    returned stays readable. Old runs are left for the owner of the storage to delete.
+    """
+    return f"{run_dir(spark, job, source)}/run-{uuid.uuid4().hex}"
+
+
 def write_table(df: DataFrame, path: str, *, partition_by: tuple[str, ...] = ()) -> None:
     """Write a Parquet table, replacing any earlier copy at `path`."""
     writer = df.write.mode("overwrite")
@@ -61,8 +72,14 @@ def write_table(df: DataFrame, path: str, *, partition_by: tuple[str, ...] = ())
 
 
 def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Expose the stored Parquet table at `path` under `name` and return it."""
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    spark.catalog.createTable(name, path=path, source="parquet")
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    """Expose the Parquet table at `path` as `name` in the database of published tables.
+
+    The database is `spark.salesmart.database` (default: salesmart), so tables
+    of the same name elsewhere stay as they are.
+    """
+    database = spark.conf.get(DATABASE_CONF, "salesmart")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    table = f"`{database}`.`{name}`"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=path, source="parquet")
+    return spark.table(table)

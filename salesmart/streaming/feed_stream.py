@@ -29,13 +29,13 @@ from ..sources.storage import run_dir, write_table
 Rollup = Callable[[DataFrame], DataFrame]
 
 
-def read_feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """The Parquet files at `source` (a folder or a glob) as a stream of feed lines."""
-    return (
-        spark.readStream.schema(POS_LINES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+def read_feed_stream(spark: SparkSession, source: str) -> DataFrame:
+    """The Parquet files at `source` (a folder or a glob) as a stream of feed lines.
+
+    All waiting files form one batch: file times say nothing about feed order,
+    which only feed_seq decides.
+    """
+    return spark.readStream.schema(POS_LINES).parquet(source)
 
 
 def run_clean_stream(
@@ -43,31 +43,36 @@ def run_clean_stream(
     source: str,
     state_dir: str,
     rollups: dict[str, Rollup] | None = None,
-    files_per_batch: int = 1,
+    merged: dict[str, Rollup] | None = None,
 ) -> CleanStore:
     """Consume every available feed file, then stop; resume from `state_dir` on rerun.
 
     `rollups` maps a table name to a function of a batch's clean lines giving
-    additive partial sums; each is stored per batch under `state_dir`.
+    additive partial sums; each is stored per batch under `state_dir`. `merged`
+    maps some of these names to functions that turn all partial sums into a
+    table, stored anew under that name with every batch. Lines that come after a later
+    line was already committed raise an error, since the first copy of a sale
+    could then no longer be told.
     """
     store = CleanStore(spark, f"{state_dir}/store")
     rollups = rollups or {}
 
     def each_batch(lines: DataFrame, batch_id: int) -> None:
+        low, high = lines.agg(F.min("feed_seq"), F.max("feed_seq")).first()
+        last = store.last_commit()
+        if last and low is not None and last[0] < batch_id and low <= last[1]:
+            raise ValueError(f"feed_seq {low} arrived after feed_seq {last[1]} was committed")
         store.merge_batch(lines, batch_id)
         batch_clean = store.clean_batch(batch_id)
         for name, rollup in rollups.items():
-            (
-                rollup(batch_clean)
-                .withColumn("batch", F.lit(batch_id))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch")
-                .parquet(f"{state_dir}/{name}_partials")
-            )
+            write_table(rollup(batch_clean), f"{state_dir}/{name}_partials/batch={batch_id}")
+        for name, merge in (merged or {}).items():
+            write_table(merge(spark.read.parquet(f"{state_dir}/{name}_partials")), f"{state_dir}/{name}")
+        if high is not None:
+            store.commit(batch_id, high)
 
     query = (
-        read_feed_stream(spark, source, files_per_batch)
+        read_feed_stream(spark, source)
         .writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .trigger(availableNow=True)
@@ -120,10 +125,9 @@ def daily_summary_from_partials(partials: DataFrame) -> DataFrame:
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily summary current from the feed stream; return the stored summary."""
     state = run_dir(spark, "stream_daily", data_dir)
-    run_clean_stream(spark, _feed_source(data_dir), state, {"daily": daily_partials})
-    summary = f"{state}/daily_summary"
-    write_table(daily_summary_from_partials(spark.read.parquet(f"{state}/daily_partials")), summary)
-    return spark.read.parquet(summary).orderBy("sale_date")
+    merged = {"daily": daily_summary_from_partials}
+    run_clean_stream(spark, _feed_source(data_dir), state, {"daily": daily_partials}, merged)
+    return spark.read.parquet(f"{state}/daily").orderBy("sale_date")
 
 
 # Hourly traffic -----------------------------------------------------------------------------------

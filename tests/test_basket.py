@@ -1,4 +1,4 @@
-"""Block pair counts and day itemsets against brute force on the sample tables."""
+"""Block pair counts against brute force on the sample tables."""
 
 import itertools
 from collections import Counter
@@ -24,19 +24,3 @@ def test_pair_counts_match_brute_force(spark, sf001):
         for a, b in itertools.combinations(sorted(items), 2):
             want[(a, b)] += items[a] * items[b]
     assert got == {k: v for k, v in want.items() if v >= 3}
-
-
-def test_day_itemsets_match_brute_force(spark, sf001):
-    clean = _clean(spark, sf001)
-    days = _baskets(clean)
-    min_days = -(-len(days) * 3 // 10)
-    got = {tuple(r["items"]): r.days for r in basket.frequent_day_itemsets(clean, 0.3, 3).collect()}
-    single = Counter(p for items in days.values() for p in items)
-    frequent = sorted(p for p, n in single.items() if n >= min_days)
-    want = {}
-    for size in (2, 3):
-        for combo in itertools.combinations(frequent, size):
-            n = sum(1 for items in days.values() if all(p in items for p in combo))
-            if n >= min_days:
-                want[combo] = n
-    assert got == want

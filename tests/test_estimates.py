@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from salesmart.operators import approx, forecast, products
 from salesmart.operators.revenue import daily_revenue
+from salesmart.operators.cleaning import clean_sales
+from salesmart.plans import jobs
 from salesmart.plans.jobs import _clean
 
+from .fixtures import feed
+
 
 def test_distinct_products_within_five_percent(spark, sf001):
     clean = _clean(spark, sf001)
@@ -65,3 +69,20 @@ def test_demand_forecast_backtest(spark, sf001):
     naive_err = (merged["units_last_7d"] - merged["actual"]).abs().mean()
     assert model_err <= naive_err
     assert (fc["forecast_units"] >= 0).all() and isinstance(fc, pd.DataFrame)
+
+
+def test_long_unsold_product_has_a_forecast(spark):
+    lines = [
+        (1, 1, "2024-01-01 09:00:00", "soap", "home", "3.00", "4", "12.00", 1),
+        (2, 2, "2024-04-01 09:00:00", "tea", "drinks", "2.50", "1", "2.50", 1),
+        (3, 3, "2024-04-01 09:00:00", "tea", "drinks", "2.50", "1", "2.50\n", 1),
+    ]
+    got = {r["product"]: r for r in forecast.product_demand_forecast(clean_sales(feed(spark, lines))).collect()}
+    assert got["soap"].units_last_28d == 0 and got["soap"].forecast_units > 0
+    assert got["tea"].units_last_7d == 1  # a total that ends in a line break is no number
+
+
+def test_reports_read_the_feed_once(spark, sf001):
+    for job in (jobs.category_kpis, jobs.product_totals):
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("pos_lines.parquet") == 1

@@ -2,11 +2,13 @@
 
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 from salesmart.operators import cleaning, star, views
-from salesmart.plans.refresh import CleanStore, export_bundle, load_increments
+from salesmart.plans.refresh import CleanStore, clean_sales, export_bundle, load_increments, load_star, publish_star, rejected_lines
 from salesmart.schema import CLEAN_COLUMNS
-from salesmart.sources.csv_export import read_csv
+from salesmart.sources.csv_export import read_csv, write_csv
+from salesmart.sources.feed import read_pos_lines
 from salesmart.streaming.feed_stream import daily_partials, daily_summary_from_partials, run_clean_stream
 
 from .fixtures import ODD_LINES, WORKED_LINES, feed, providers
@@ -50,6 +52,54 @@ def test_incremental_batches_equal_one_full_clean(spark):
     assert _rows(store.clean()) == expected
 
 
+def test_batch_stopped_before_its_commit_is_replaced(spark):
+    store = CleanStore(spark, tempfile.mkdtemp(prefix="salesmart-stop-"))
+    everything = feed(spark, LINES)
+    store.merge_batch(everything.filter("feed_seq <= 9"), 0)  # stops before commit()
+    load_increments(spark, everything, store, batch_span=2)
+    assert _rows(store.clean()) == _rows(cleaning.clean_sales(everything))
+
+
+def test_first_batch_without_clean_lines(spark):
+    store = CleanStore(spark, tempfile.mkdtemp(prefix="salesmart-none-"))
+    store.merge_batch(feed(spark, [LINES[2]]), 0)
+    assert store.clean().count() == 0
+    store.merge_batch(feed(spark, LINES[3:5]), 1)
+    assert _rows(store.clean()) == _rows(cleaning.clean_sales(feed(spark, LINES[2:5])))
+
+
+def test_names_keep_their_outer_spaces_in_csv(spark):
+    path = tempfile.mkdtemp(prefix="salesmart-spaces-") + "/names"
+    names = spark.createDataFrame([("tea ",), (" tea",), ("tea",)], "product string")
+    write_csv(names, path)
+    assert sorted(r[0] for r in read_csv(spark, path, names.schema).collect()) == [" tea", "tea", "tea "]
+
+
+def test_published_star_opens_again(spark, sf001):
+    counts = {r.table_name: r.row_count for r in publish_star(spark, sf001).collect()}
+    location = spark.sql("DESCRIBE FORMATTED salesmart.fact_sales").where("col_name = 'Location'").first()[1]
+    tables = load_star(spark, location.rsplit("/", 1)[0])
+    assert {name: t.count() for name, t in tables.items()} == counts
+    assert spark.table("category_totals").agg({"transactions": "sum"}).first()[0] > 0
+
+
+def test_storing_jobs_run_side_by_side_and_again(spark, sf001):
+    first = clean_sales(spark, sf001)
+    with ThreadPoolExecutor(2) as pool:
+        kept, gone = (f.result().count() for f in [pool.submit(job, spark, sf001) for job in (clean_sales, rejected_lines)])
+    assert first.count() == kept and kept + gone == read_pos_lines(spark, sf001).count()
+
+
+def test_stream_follows_the_feed_and_not_file_times(spark):
+    src, state = tempfile.mkdtemp(prefix="salesmart-feed-"), tempfile.mkdtemp(prefix="salesmart-state-")
+    for i in range(3):
+        feed(spark, LINES[i * 6 : i * 6 + 6]).coalesce(1).write.parquet(f"{src}/part-{i}")
+        for name in os.listdir(f"{src}/part-{i}"):
+            os.utime(f"{src}/part-{i}/{name}", (1_700_000_000 - i, 1_700_000_000 - i))
+    store = run_clean_stream(spark, f"{src}/part-*/*.parquet", state)
+    assert _rows(store.clean()) == _rows(cleaning.clean_sales(feed(spark, LINES)))
+
+
 def test_stream_survives_restart_without_loss_or_repeats(spark):
     src = tempfile.mkdtemp(prefix="salesmart-feed-")
     state = tempfile.mkdtemp(prefix="salesmart-state-")
