@@ -11,6 +11,7 @@ is used exactly once.
 from __future__ import annotations
 
 import heapq
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,10 +22,9 @@ from pyspark.sql.window import Window
 
 from salesmart.llm.scratch import saved
 
-#: Shares are whole multiples of 1 / UNITS.
-UNITS = 1 << 20
-#: Slots that one task fills.
-SEGMENT = 1 << 14
+#: Shares are whole multiples of 1 / UNITS, so after every UNITS slots each
+#: source has exactly its share, and the next UNITS can be filled on their own.
+UNITS = 1 << 16
 #: Documents of a source that are put in order together.
 CHUNK_ROWS = 1000
 
@@ -55,17 +55,15 @@ def phases(blocks: dict[int, int], weights: dict[int, float]) -> list[Phase]:
 
 def allocated(sources: list[tuple[int, int, int]], slots: int) -> dict[int, int]:
     """Blocks of each source placed in the first `slots` slots of a phase."""
-    full = {k: slots * u // UNITS for k, u, _ in sources}
-    begun = sorted((-(-(full[k] + 1) * UNITS // u), k) for k, u, _ in sources if slots * u % UNITS)
-    for _, k in begun[: slots - sum(full.values())]:
-        full[k] += 1
-    return full
+    rounds = slots // UNITS
+    rest = Counter(k for k, _, _ in placed(sources, rounds * UNITS, slots))
+    return {k: rounds * u + rest[k] for k, u, _ in sources}
 
 
 def placed(sources: list[tuple[int, int, int]], low: int, high: int) -> Iterator[tuple[int, int, int]]:
-    """(source, block, slot) for slots low to high - 1 of a phase, earliest deadline first."""
+    """(source, block, slot) for slots low (a multiple of UNITS) to high - 1 of a phase, earliest deadline first."""
     units, first = {k: u for k, u, _ in sources}, {k: b for k, _, b in sources}
-    done = allocated(sources, low)
+    done = {k: low // UNITS * u for k, u, _ in sources}
     waiting = [(done[k] * UNITS // units[k], k) for k in units]  # by release
     ready: list[tuple[int, int]] = []  # by deadline
     heapq.heapify(waiting)
@@ -83,13 +81,13 @@ def placed(sources: list[tuple[int, int, int]], low: int, high: int) -> Iterator
 def schedule(spark: SparkSession, blocks: dict[int, int], weights: dict[int, float]) -> DataFrame:
     """Slot of every block: (source_no, block, slot). Each task fills its own stretch of slots."""
     plan = phases(blocks, weights)
-    parts = [(i, low) for i, (_, _, length) in enumerate(plan) for low in range(0, length, SEGMENT)]
+    parts = [(i, low) for i, (_, _, length) in enumerate(plan) for low in range(0, length, UNITS)]
 
     def fill(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for i, low in zip(frame["phase"], frame["low"]):
                 sources, start, length = plan[i]
-                rows = [(k, b, start + s) for k, b, s in placed(sources, low, min(length, low + SEGMENT)) if b < blocks[k]]
+                rows = [(k, b, start + s) for k, b, s in placed(sources, low, min(length, low + UNITS)) if b < blocks[k]]
                 yield pd.DataFrame(rows, columns=["source_no", "block", "slot"])
 
     tasks = spark.createDataFrame(parts, "phase int, low long").repartition(max(1, min(len(parts), 1000)))
