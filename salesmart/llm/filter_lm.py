@@ -137,21 +137,28 @@ def scored(docs: DataFrame, training: DataFrame, carry: list[str]) -> DataFrame:
         name = found.column("name").to_numpy().view(np.uint64)
         order = np.argsort(name)
         name, n = np.append(name[order], np.uint64(2**64 - 1)), np.append(found.column("n").to_numpy()[order], 0)
-        rows = []
-        for text in docs.column("text"):
-            own = tokens(text.as_py())
-            at = np.searchsorted(name, own)
-            c = np.where(name[at] == own, n[at], 0)
-            base = np.log10((c + 1) / (total + kinds + 1)).sum()
-            p = np.where(c > 0, (1 - unseen) * c / max(total, 1), unseen)
-            if len(frequent) and len(own) > 1:
-                common = frequent[np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)] == own
-                after = np.flatnonzero(common[1:] & common[:-1])
-                seen = np.minimum(bloom.counts(windows(own, 2)[after]), np.minimum(c[after], c[after + 1]))
-                before = c[:-1].astype(float)
-                p[1:] *= np.where(common[:-1], PRIOR / (before + PRIOR), 1.0)
-                p[after + 1] += seen / (before[after] + PRIOR)
-            rows.append((len(own), int((c > 0).sum()), total, float(base), float(np.log10(p).sum())))
+        # all texts at once, one after the other; pairs across two texts are left out
+        parts = [tokens(text.as_py()) for text in docs.column("text")]
+        own = np.concatenate([np.zeros(0, np.uint64), *parts])
+        at = np.searchsorted(name, own)
+        c = np.where(name[at] == own, n[at], 0)
+        base = np.log10((c + 1) / (total + kinds + 1))
+        p = np.where(c > 0, (1 - unseen) * c / max(total, 1), unseen)
+        if len(frequent) and len(own) > 1:
+            common = frequent[np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)] == own
+            within = own[:-1] != END
+            after = np.flatnonzero(common[1:] & common[:-1] & within)
+            seen = np.minimum(bloom.counts(windows(own, 2)[after]), np.minimum(c[after], c[after + 1]))
+            before = c[:-1].astype(float)
+            p[1:] *= np.where(common[:-1] & within, PRIOR / (before + PRIOR), 1.0)
+            p[after + 1] += seen / (before[after] + PRIOR)
+        sizes = np.array([len(x) for x in parts], np.int64)
+        starts = np.cumsum(sizes) - sizes
+        if len(parts):
+            sums = [np.add.reduceat(x, starts) for x in ((c > 0).astype(np.int64), base, np.log10(p))]
+            rows = list(zip(sizes.tolist(), sums[0].tolist(), [total] * len(parts), sums[1].tolist(), sums[2].tolist()))
+        else:
+            rows = []
         added = [pa.array(x, t) for x, t in zip(zip(*rows), [pa.int64()] * 3 + [pa.float64()] * 2)]
         if not rows:
             added = [pa.array([], t) for t in [pa.int64()] * 3 + [pa.float64()] * 2]
