@@ -61,9 +61,9 @@ def _known(data: bytes, anchors: np.ndarray) -> Iterator[tuple[int, int, int, in
     first, end, anchor = stretches(data)
     if len(first) and len(anchors):
         at = np.minimum(np.searchsorted(anchors, anchor), len(anchors) - 1)
-        for i in np.flatnonzero(anchors[at] == anchor):
-            a, b = int(first[i]), int(end[i])
-            yield a, b, int(anchor[i : i + 1].view(np.int64)[0]), xxhash.xxh3_64_intdigest(data[a : b + LENGTH - 1]) - 2**63
+        known = anchors[at] == anchor
+        for a, b, name in zip(*(x[known].tolist() for x in (first, end, anchor.view(np.int64)))):
+            yield a, b, name, xxhash.xxh3_64_intdigest(data[a : b + LENGTH - 1]) - 2**63
 
 
 def _pieces(docs: pa.Table, repeated: pa.Table) -> pa.Table:
@@ -102,9 +102,17 @@ def repeated_starts(pieces: list[bytes], counts: list[int]) -> list[np.ndarray]:
     return out
 
 
+def _runs(numbers: np.ndarray) -> np.ndarray:
+    """First number and end of each run of consecutive ones, one after the other."""
+    first = np.diff(numbers, prepend=-2) != 1
+    last = np.append(first[1:], True)[: len(numbers)]
+    return np.column_stack([numbers[first], numbers[last] + 1]).ravel()
+
+
 def _sorted(group: pa.Table) -> pa.Table:
     starts = repeated_starts(group.column("piece").to_pylist(), group.column("n").to_pylist())
-    out = pa.table({"anchor": group.column("anchor"), "content": group.column("content"), "starts": pa.array(starts, pa.list_(pa.int32()))})
+    runs = pa.array(map(_runs, starts), pa.list_(pa.int32()))
+    out = pa.table({"anchor": group.column("anchor"), "content": group.column("content"), "runs": runs})
     return out.filter(pa.array([len(s) > 0 for s in starts], pa.bool_()))
 
 
@@ -129,25 +137,26 @@ def without_repeats(docs: DataFrame, carry: list[str]) -> DataFrame:
     size = kinds.where("varied").agg(F.sum(F.octet_length("piece"))).first()[0] or 0
     arrays = F.expr(f"pmod(xxhash64(anchor), {max(1, -(-size // ARRAY_BYTES))})").alias("array")
     compared = kinds.where("varied").select(arrays, "anchor", "content", "n", "piece").groupBy("array")
-    compared = compared.applyInArrow(_sorted, "anchor long, content long, starts array<int>")
-    whole = F.sequence(F.lit(0), F.octet_length("piece") - LENGTH).alias("starts")
+    compared = compared.applyInArrow(_sorted, "anchor long, content long, runs array<int>")
+    whole = F.array(F.lit(0), F.octet_length("piece") - LENGTH + 1).alias("runs")
     answers = compared.union(kinds.where("not varied").select("anchor", "content", whole))
     answers = pieces.select("shard", "anchor", "content").join(answers, ["anchor", "content"])
     schema = T.StructType([*(docs.schema[c] for c in carry), *T._parse_datatype_string("n_bytes long, spans array<long>, kept binary").fields])
 
     def cut(docs: pa.Table, answers: pa.Table) -> pa.Table:
         names = zip(answers.column("anchor").to_pylist(), answers.column("content").to_pylist())
-        starts = dict(zip(names, answers.column("starts")))
+        runs = dict(zip(names, answers.column("runs").to_pylist()))
         anchors = np.unique(answers.column("anchor").to_numpy().view(np.uint64))
         sizes, spans, kept = [], [], []
         for text in docs.column("text"):
             data = utf8(text.as_py())
-            edges = np.zeros(len(data) + 1, np.int64)
+            opened, closed = [], []
             for a, _, anchor, content in _known(data, anchors):
-                if (found := starts.get((anchor, content))) is not None:
-                    at = found.values.to_numpy() + a
-                    edges[at] += 1
-                    edges[at + LENGTH] -= 1
+                found = runs.get((anchor, content), ())
+                opened += [a + x for x in found[::2]]
+                closed += [a + x + LENGTH - 1 for x in found[1::2]]
+            edges = np.bincount(np.array(opened, np.int64), minlength=len(data) + 1)
+            edges -= np.bincount(np.array(closed, np.int64), minlength=len(data) + 1)
             gone = np.cumsum(edges) > 0
             sizes.append(len(data))
             spans.append(np.flatnonzero(np.diff(gone, prepend=False)))
