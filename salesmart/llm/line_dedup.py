@@ -136,14 +136,17 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40) -> Data
     """
     rows = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     lines = rows.where(F.length("line") >= max(min_chars, edits + 1)).withColumn("id", F.xxhash64("line"))
-    listed = lines.select("id", F.explode(_keys(edits, False)).alias("key")).distinct()
-    asked = lines.select("id", F.explode(_keys(edits, True)).alias("key")).distinct()
+    # one row for each different line: copies add nothing to the search
+    different = saved(lines.select("id", "line").distinct())
+    listed, asked = (
+        different.select("id", _keys(edits, probes).alias("keys")).select("id", F.explode("keys").alias("key"))
+        for probes in (False, True)
+    )
     # only lines that share a key with another line, without pairing them yet
     asked = saved(asked.alias("x").join(listed.alias("y"), F.expr("x.key = y.key and x.id <> y.id"), "left_semi"))
     listed = saved(listed.alias("x").join(asked.alias("y"), F.expr("x.key = y.key and x.id <> y.id"), "left_semi"))
     needed = asked.union(listed).select("id").distinct()
-    texts = lines.join(needed, "id", "left_semi").groupBy("id").agg(F.min("line").alias("line"))
-    texts = saved(texts.withColumn("parity", _parity("line")))
+    texts = saved(different.join(needed, "id", "left_semi").withColumn("parity", _parity("line")))
     sides = [side.join(texts.select("id", "parity"), "id") for side in (listed, asked)]
     close = f"x.key = y.key and x.id <> y.id and bit_count(x.parity ^ y.parity) <= {2 * edits}"
     pairs = (
