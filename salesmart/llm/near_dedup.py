@@ -10,8 +10,8 @@ compared, first by the estimate from their registers, corrected for registers
 that agree by chance, then on their full shingle sets.
 
 Equal sets are folded into one node before any comparison, and a band's members
-meet one pivot each instead of one another. Only members of one band that are
-still in different groups afterwards are compared pair by pair.
+meet one pivot each instead of one another, then further pivots while they are in
+different groups. Only members still apart afterwards are compared pair by pair.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ MANTISSA_BITS = 10
 CHANCE = 0.16992
 #: Five standard deviations of an estimate from 128 registers at a similarity of 0.75.
 ESTIMATE_SLACK = 0.19
+#: Times that members of a band still apart meet a new pivot before they meet one another.
+PIVOT_TURNS = 2
 
 _SALT = mix(np.arange(1, BUCKETS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
@@ -162,10 +164,22 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = 5)
     first = members.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
     links = saved(confirmed(first))
     groups = connected_components(links)
-    # members of one band that are still apart
-    apart = members.join(groups, "node", "left").select("band", "key", "node", F.coalesce("root", "node").alias("root"))
-    open_bands = apart.groupBy("band", "key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo <> hi")
-    apart = apart.join(open_bands, ["band", "key"], "left_semi")
+
+    def still_apart() -> DataFrame:
+        """Members of bands that hold more than one group."""
+        found = members.join(groups, "node", "left").select("band", "key", "node", F.coalesce("root", "node").alias("root"))
+        split = found.groupBy("band", "key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo <> hi")
+        return found.join(split, ["band", "key"], "left_semi")
+
+    for turn in range(PIVOT_TURNS):
+        apart = still_apart()
+        # every band takes a pivot of its own, so a member meets many different ones
+        pivot = F.min_by(F.struct("node", "root"), F.xxhash64("node", "band", F.lit(turn))).alias("other")
+        met = apart.join(apart.groupBy("band", "key").agg(pivot), ["band", "key"]).where("root <> other.root")
+        met = met.select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
+        links = saved(links.union(confirmed(met)))
+        groups = connected_components(links)
+    apart = still_apart()
     second = (
         apart.alias("x")
         .join(apart.alias("y"), F.expr("x.band = y.band and x.key = y.key and x.root < y.root"))
