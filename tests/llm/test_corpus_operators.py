@@ -227,6 +227,18 @@ def test_near_vectors_equal_all_pairs(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in (900, 901, 902, 903))
 
 
+def test_links_inside_a_large_group_of_near_vectors(spark):
+    r = np.random.default_rng(8)
+    x = r.normal(size=(3000, 64))
+    centre = r.normal(size=64)
+    x[::3] = centre / np.linalg.norm(centre) + r.normal(scale=0.2 / 8, size=(1000, 64))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.95).sum() - len(x)
+    links = sum(r.n_links for r in vector_dedup.near_vectors(frame).collect())
+    assert near > 100_000 and 0.9 * near <= links <= near
+
+
 def test_digest_of_tokens_is_plain_sha256(spark):
     listed = F.sha2(F.concat_ws(",", F.array(F.lit(5), F.lit(17)).cast("array<string>")), 256)
     assert spark.range(1).select(listed).first()[0] == hashlib.sha256(b"5,17").hexdigest()
