@@ -1,11 +1,11 @@
 """Language-model scores with n-gram counts in a log-frequency Bloom filter.
 
-Word counts are exact. Pairs of frequent words are counted too; each count is
+Word counts are exact. Pairs of words are counted too; each count is
 rounded down to a power of STEP and stored in a Bloom filter as one entry per
 power reached, so reading it back takes a membership probe per power until one
-fails. The filter holds pairs that make up at least a fixed share of the
-corpus, so its size has a bound whatever the corpus, and every worker gets it.
-Word counts are looked up shard by shard.
+fails. The filter grows with the number of pairs and is split by their hashes
+into parts of bounded size; each part answers for the pairs of all shards that
+fall into it. Both kinds of counts are looked up shard by shard.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,10 +24,8 @@ from salesmart.llm.shards import dealt
 from salesmart.llm.words import distinct, mix, utf8, windows, word_hashes
 
 STEP = 2.0
-#: A word in pairs makes up at least this share of all tokens: 100,000 words at most.
-WORD_SHARE = 1e-5
-#: A stored pair makes up at least this share of all tokens: 2,000,000 pairs at most.
-PAIR_SHARE = 5e-7
+#: Tokens, counted and to be scored, whose pairs share one part of the filter, about.
+PART_TOKENS = 1 << 21
 #: Pairs seen less often are not stored.
 LEAST = 2
 END = np.uint64(0x5E9D1F0C3A7B2468)
@@ -48,6 +47,13 @@ class LogBloom:
                 bits[at] = True
         self.bits = np.packbits(bits)
 
+    @classmethod
+    def restored(cls, bits: bytes, size: int, top: int, probes: int = 4) -> LogBloom:
+        """The filter with these fields."""
+        own = cls.__new__(cls)
+        own.bits, own.size, own.top, own.probes = np.frombuffer(bits, np.uint8), size, top, probes
+        return own
+
     def _places(self, keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
         for i in range(self.probes):
             yield mix(keys + np.uint64((level * 64 + i) * 0x9E3779B97F4A7C15 % 2**64)) % np.uint64(self.size)
@@ -74,28 +80,55 @@ def tokens(text: str | None) -> np.ndarray:
     return np.append(word_hashes(utf8(text)), END)
 
 
-def _counted(pairs_of: np.ndarray | None):
-    """Distinct tokens, or pairs of tokens in the sorted array `pairs_of`, with their counts in each batch."""
+def _distinct(texts: pa.Array | pa.ChunkedArray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Different runs of `size` tokens (1 or 2) in all texts, and how often each occurs."""
+    found = [tokens(text.as_py()) for text in texts]
+    return distinct(np.concatenate([np.zeros(0, np.uint64), *(found if size == 1 else (windows(t, size) for t in found))]))
+
+
+def _counts(training: DataFrame, size: int) -> DataFrame:
+    """(name, n) of every run of `size` tokens."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.zeros(0, np.uint64)]
-            for text in batch.column("text"):
-                own = tokens(text.as_py())
-                if pairs_of is not None:
-                    at = np.searchsorted(pairs_of, own)
-                    common = pairs_of[np.minimum(at, len(pairs_of) - 1)] == own
-                    own = windows(own, 2)[common[1:] & common[:-1]]
-                found.append(own)
-            name, n = distinct(np.concatenate(found))
+            name, n = _distinct(batch.column("text"), size)
             yield pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), pa.array(n.astype(np.int64))], ["name", "n"])
 
-    return run
+    return training.select("text").mapInArrow(run, "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))
+
+
+def _wanted(shards: DataFrame, size: int) -> DataFrame:
+    """(shard, name) of the different runs of `size` tokens in each shard."""
+
+    def run(key: tuple, docs: pa.Table) -> pa.Table:
+        names = _distinct(docs.column("text"), size)[0].view(np.int64)
+        return pa.table({"shard": pa.array(np.full(len(names), key[0].as_py()), pa.int32()), "name": names})
+
+    return shards.groupBy("shard").applyInArrow(run, "shard int, name long")
+
+
+def _filter(key: tuple, pairs: pa.Table) -> pa.Table:
+    own = LogBloom(pairs.column("name").to_numpy().view(np.uint64), pairs.column("n").to_numpy())
+    return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), "bits": [own.bits.tobytes()], "size": [own.size], "top": pa.array([own.top], pa.int32())})
+
+
+def _probed(wanted: pa.Table, part: pa.Table) -> pa.Table:
+    """Counts above 0 of the wanted pairs in one part of the filter."""
+    n = np.zeros(wanted.num_rows, np.int64)
+    if part.num_rows:
+        own = LogBloom.restored(*(part.column(c)[0].as_py() for c in ("bits", "size", "top")))
+        n = own.counts(wanted.column("name").to_numpy().view(np.uint64)).astype(np.int64)
+    return wanted.select(["shard", "name"]).append_column("n", pa.array(n)).filter(pa.array(n > 0))
 
 
-def _wanted(key: tuple, docs: pa.Table) -> pa.Table:
-    names = distinct(np.concatenate([tokens(t.as_py()) for t in docs.column("text")]))[0].view(np.int64)
-    return pa.table({"shard": pa.array(np.full(len(names), key[0].as_py()), pa.int32()), "name": names})
+def _looked_up(found: pa.Table, pair: bool, keys: np.ndarray) -> np.ndarray:
+    """Count of each word or pair in `keys`; 0 for those not found."""
+    found = found.filter(pc.equal(found.column("pair"), pair))
+    name = found.column("name").to_numpy().view(np.uint64)
+    order = np.argsort(name)
+    name, n = np.append(name[order], np.uint64(2**64 - 1)), np.append(found.column("n").to_numpy()[order], 0)
+    at = np.searchsorted(name, keys)
+    return np.where(name[at] == keys, n[at], 0)
 
 
 ADDED = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -112,46 +145,35 @@ def scored(docs: DataFrame, training: DataFrame, carry: list[str]) -> DataFrame:
     end. Returns the columns `carry`, then n_tokens, n_known (c > 0),
     train_tokens (N), base_score and score.
     """
-    counts = saved(training.select("text").mapInArrow(_counted(None), "name long, n long").groupBy("name").agg(F.sum("n").alias("n")))
+    counts = saved(_counts(training, 1))
     total, kinds, once = (x or 0 for x in counts.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1)).first())
-    frequent = counts.where(F.col("n") >= max(LEAST, WORD_SHARE * total)).select("name").toPandas()["name"].to_numpy(np.int64)
-    frequent = np.sort(frequent.view(np.uint64))
-    stored = None
-    if len(frequent):
-        pairs = training.select("text").mapInArrow(_counted(frequent), "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))
-        stored = pairs.where(F.col("n") >= max(LEAST, PAIR_SHARE * total)).toPandas()
-    names, n = (stored[c].to_numpy(np.int64) if stored is not None else np.zeros(0, np.int64) for c in ("name", "n"))
-    context = docs.sparkSession.sparkContext
-    pairs_filter = context.broadcast((LogBloom(names.view(np.uint64), n), frequent))
+    # a word and the space after it take six bytes or so
+    asked = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 6
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-(total + asked) // PART_TOKENS))
+    part = F.expr(f"cast(pmod(xxhash64(name), {parts}) as int)").alias("part")
+    pairs = _counts(training, 2).where(F.col("n") >= LEAST)
+    filters = saved(pairs.select(part, "name", "n").groupBy("part").applyInArrow(_filter, "part int, bits binary, size long, top int"))
 
     shards = dealt(docs)
-    wanted = shards.groupBy("shard").applyInArrow(_wanted, "shard int, name long")
-    found = wanted.join(counts, "name").select("shard", "name", "n")
+    words = _wanted(shards, 1).join(counts, "name").select("shard", "name", "n", F.lit(False).alias("pair"))
+    seen = _wanted(shards, 2).select(part, "shard", "name").groupBy("part").cogroup(filters.groupBy("part"))
+    seen = seen.applyInArrow(_probed, "shard int, name long, n long")
+    found = words.union(seen.withColumn("pair", F.lit(True)))
     new = T._parse_datatype_string(ADDED)
     carry = [c for c in carry if c not in new.names]
     schema = T.StructType([*(docs.schema[c] for c in carry), *new.fields])
     unseen = max(once, 1) / (total + 1)
 
     def score(docs: pa.Table, found: pa.Table) -> pa.Table:
-        bloom, frequent = pairs_filter.value
-        name = found.column("name").to_numpy().view(np.uint64)
-        order = np.argsort(name)
-        name, n = np.append(name[order], np.uint64(2**64 - 1)), np.append(found.column("n").to_numpy()[order], 0)
         # all texts at once, one after the other; pairs across two texts are left out
         parts = [tokens(text.as_py()) for text in docs.column("text")]
         own = np.concatenate([np.zeros(0, np.uint64), *parts])
-        at = np.searchsorted(name, own)
-        c = np.where(name[at] == own, n[at], 0)
+        c = _looked_up(found, False, own)
         base = np.log10((c + 1) / (total + kinds + 1))
         p = np.where(c > 0, (1 - unseen) * c / max(total, 1), unseen)
-        if len(frequent) and len(own) > 1:
-            common = frequent[np.minimum(np.searchsorted(frequent, own), len(frequent) - 1)] == own
-            within = own[:-1] != END
-            after = np.flatnonzero(common[1:] & common[:-1] & within)
-            seen = np.minimum(bloom.counts(windows(own, 2)[after]), np.minimum(c[after], c[after + 1]))
-            before = c[:-1].astype(float)
-            p[1:] *= np.where(common[:-1] & within, PRIOR / (before + PRIOR), 1.0)
-            p[after + 1] += seen / (before[after] + PRIOR)
+        if len(own) > 1:
+            seen = np.minimum(_looked_up(found, True, windows(own, 2)), np.minimum(c[:-1], c[1:]))
+            p[1:] = np.where(own[:-1] != END, (PRIOR * p[1:] + seen) / (c[:-1] + PRIOR), p[1:])
         sizes = np.array([len(x) for x in parts], np.int64)
         starts = np.cumsum(sizes) - sizes
         if len(parts):

@@ -195,6 +195,13 @@ def test_language_model_base_and_score(docs, rows, empty):
     assert filter_lm.scored(empty, empty, ["doc_id"]).count() == 0
 
 
+def test_rare_pairs_count_in_a_large_corpus(spark):
+    texts = ["the " * 600_000, *["zephyr quartz"] * 3, "quartz zephyr"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    score = {r.doc_id: r.score for r in filter_lm.scored(frame, frame.where("doc_id < 4"), ["doc_id"]).collect()}
+    assert score[1] == score[2] > score[4] + 1e-6
+
+
 def test_filter_never_forgets_a_count():
     keys = np.arange(1, 5000, dtype=np.uint64)
     counts = np.random.default_rng(1).integers(1, 1000, len(keys))
