@@ -125,19 +125,21 @@ def _parity(line: str) -> Column:
     return F.aggregate(codes, F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), c)))
 
 
-def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40) -> DataFrame:
+def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 24) -> DataFrame:
     """The lines to take out: (row_key, dropped), dropped being sorted line numbers from 0.
 
     row_key is xxhash64(doc_id, text); only texts that lose a line appear, and
-    repeated rows share one answer. Lines shorter than `min_chars` characters
-    always stay. Of equal lines the one with the smallest (row_key, number)
-    stays. Of two different lines within `edits` edits the one with the smaller
-    hash stays, unless it must itself give way to a third.
+    repeated rows share one answer. Lines without a word always stay. Of equal
+    lines the one with the smallest (row_key, number) stays, whatever their
+    length. Of two different lines within `edits` edits the one with the smaller
+    hash stays, unless it must itself give way to a third; lines shorter than
+    `min_chars` characters are too short to be told apart that way and only
+    count as repeated when equal.
     """
     rows = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    lines = rows.where(F.length("line") >= max(min_chars, edits + 1)).withColumn("id", F.xxhash64("line"))
+    lines = rows.where(F.col("line").rlike(r"\S")).withColumn("id", F.xxhash64("line"))
     # one row for each different line: copies add nothing to the search
-    different = saved(lines.select("id", "line").distinct())
+    different = saved(lines.where(F.length("line") >= max(min_chars, edits + 1)).select("id", "line").distinct())
     listed, asked = (
         different.select("id", _keys(edits, probes).alias("keys")).select("id", F.explode("keys").alias("key"))
         for probes in (False, True)
@@ -167,7 +169,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40) -> Data
     return gone.groupBy("row_key").agg(F.sort_array(F.collect_set("pos")).alias("dropped"))
 
 
-def without_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 40) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 24) -> DataFrame:
     """`docs` without its repeated lines (see repeated_lines), with a new column n_dropped.
 
     Other columns are untouched, except that an existing n_dropped is replaced.

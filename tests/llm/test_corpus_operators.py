@@ -101,11 +101,11 @@ def test_edit_distance_equals_levenshtein(spark):
 
 def test_repeated_and_like_lines_go_once(spark, empty):
     line = "all rights in this invented notice are reserved by nobody"
-    texts = [f"first\n{line}\nend", f"{line}\nsecond", f"third\n{line[:-1]}!", "short\nshort", None, ""]
+    texts = [f"first\n{line}\nend", f"{line}\nsecond", f"third\n{line[:-1]}!", "short\n\nshort\n\nshore", None, ""]
     frame = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], SCHEMA)
     out = line_dedup.without_repeated_lines(frame).orderBy("doc_id").collect()
-    assert sum(r.n_dropped for r in out) == 2 and sum(line[:-1] in (r.text or "") for r in out) == 1
-    assert [r.text for r in out[3:]] == texts[3:] and "first" in out[0].text and "end" in out[0].text
+    assert sum(r.n_dropped for r in out) == 3 and sum(line[:-1] in (r.text or "") for r in out) == 1
+    assert [r.text for r in out[3:]] == ["short\n\n\nshore", None, ""] and "first" in out[0].text and "end" in out[0].text
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
 
