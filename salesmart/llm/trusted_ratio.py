@@ -48,15 +48,15 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays(columns, ["bucket", "raw", "trusted"])
 
 
-def log_ratios(docs: DataFrame, labels: DataFrame, max_trusted: int = 50_000) -> np.ndarray:
+def log_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     """Log ratio of trusted to raw share for each bucket; all 0 without trusted text.
 
-    Counts cover every row of `docs`. Trusted are those labelled quality 1 and
-    toxic 0, at most `max_trusted`, chosen by a hash of their ids.
+    Counts cover every row of `docs`. Trusted are all those labelled quality 1 and
+    toxic 0, so that rare languages keep their share of trusted text.
     """
-    ids = labels.where("quality = 1 and toxic = 0 and doc_id is not null").select("doc_id").distinct()
-    ids = saved(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted).select(F.col("doc_id").alias("_id"), F.lit(True).alias("trusted")))
-    marked = docs.select("doc_id", "text").join(F.broadcast(ids), F.expr("doc_id = _id"), "left")
+    ids = labels.where("quality = 1 and toxic = 0 and doc_id is not null").select(F.col("doc_id").alias("_id")).distinct()
+    ids = saved(ids.withColumn("trusted", F.lit(True)))
+    marked = docs.select("doc_id", "text").join(ids, F.expr("doc_id = _id"), "left")
     counts = marked.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")).mapInArrow(_count, "bucket int, raw long, trusted long")
     rows = counts.groupBy("bucket").agg(F.sum("raw"), F.sum("trusted")).toPandas().to_numpy()  # at most BUCKETS rows
     raw, trusted = np.full(BUCKETS, 0.5), np.zeros(BUCKETS)
@@ -90,14 +90,14 @@ def text_counts(text: str) -> tuple[int, ...]:
 ADDED = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, log_ratio double, kept boolean"
 
 
-def judged(docs: DataFrame, labels: DataFrame, carry: list[str] | None = None, least: float = -0.8, max_trusted: int = 50_000) -> DataFrame:
+def judged(docs: DataFrame, labels: DataFrame, carry: list[str] | None = None, least: float = -0.8) -> DataFrame:
     """Counts, score and verdict for every row of `docs`, after its columns `carry` (default: all).
 
     base_failed: under 20 words, or over 30 % of the words in passages of eight
     that occur twice or more. kept: not so, and a mean log ratio of at least `least`.
     Null and empty texts fail; texts under four bytes have a ratio of 0.
     """
-    ratios = log_ratios(docs, labels, max_trusted)
+    ratios = log_ratios(docs, labels)
     new = T._parse_datatype_string(ADDED)
     carry = [c for c in (docs.columns if carry is None else carry) if c not in new.names]
     schema = T.StructType([*(docs.schema[c] for c in carry), *new.fields])

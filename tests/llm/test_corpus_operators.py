@@ -175,6 +175,12 @@ def test_quality_by_perplexity_and_by_ratio(docs, labels, empty):
         assert judged(docs, labels.limit(0)).count() == docs.count()
 
 
+def test_all_trusted_text_counts(spark):
+    frame = spark.range(60_000).selectExpr("id as doc_id", "format_string('%04x', id) as text", "1 as quality", "0 as toxic")
+    found = trusted_ratio.judged(frame.select("doc_id", "text"), frame.select("doc_id", "quality", "toxic"), ["doc_id"])
+    assert found.where("log_ratio < -0.8").count() == 0
+
+
 def test_counts_of_a_text():
     text = "a b c d e f g h\na b c d e f g h\nx #1 é\n\n"
     assert trusted_ratio.text_counts(text) == (19, 20, 1, 1, 16)
