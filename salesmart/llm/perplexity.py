@@ -161,16 +161,17 @@ def judged(
     carry: list[str] | None = None,
     quantile: float = 0.99,
     slack: float = 2.0,
-    max_trusted: int = 50_000,
+    least: int = 50,
 ) -> DataFrame:
     """Perplexity and a verdict for every row of `docs` (doc_id, text, lang).
 
-    Trusted text is that of documents labelled quality 1 and toxic 0. Of these,
-    `max_trusted` at most are used, chosen by a hash of their ids: three in four
-    train the model, the fourth sets the thresholds. A document is kept if its mean log loss is above its language's median of
+    Trusted text is that of documents labelled quality 1 and toxic 0. By a hash
+    of their ids, three in four train the model, the fourth sets the thresholds. A document is kept if its mean log loss is above its language's median of
     trusted documents by no more than `slack` times what the `quantile` is;
     documents under 1,000 characters get more room, as chance weighs more in
-    them. Languages without trusted text (and a null
+    them. Where fewer than `least` documents set a language's threshold, the
+    distance between quantile and median is that of all languages together, as a
+    few documents show no spread of their own. Languages without trusted text (and a null
     lang) are held against all trusted text. Null and empty texts are rejected;
     without any trusted text, all others are kept. Returns the columns `carry`
     (default: all; n_scored, log_loss, perplexity and kept are replaced).
@@ -179,16 +180,17 @@ def judged(
     docs = docs.drop(*added)
     carry = docs.columns if carry is None else carry
     trusted = labels.where("quality = 1 and toxic = 0 and doc_id is not null").select("doc_id").distinct()
-    trusted = saved(trusted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted).withColumnRenamed("doc_id", "_trusted"))
+    trusted = saved(trusted.withColumnRenamed("doc_id", "_trusted"))
     part = F.expr("pmod(xxhash64(_trusted, 1), 4)")
-    model = kneser_ney(docs.join(F.broadcast(trusted.where(part != 0)), F.expr("doc_id = _trusted"), "left_semi"))
+    model = kneser_ney(docs.join(trusted.where(part != 0), F.expr("doc_id = _trusted"), "left_semi"))
     scored = saved(with_log_loss(docs, model, carry))
-    losses = scored.join(F.broadcast(trusted.where(part == 0)), F.expr("doc_id = _trusted"), "left_semi").where("n_scored > 0")
+    losses = scored.join(trusted.where(part == 0), F.expr("doc_id = _trusted"), "left_semi").where("n_scored > 0")
     points = F.percentile_approx("log_loss", [0.5, quantile], 1000)
-    ranges = F.broadcast(losses.where("lang is not null").groupBy(F.col("lang").alias("_lang")).agg(points.alias("own")))
+    ranges = F.broadcast(losses.where("lang is not null").groupBy(F.col("lang").alias("_lang")).agg(points.alias("own"), F.count("*").alias("_n")))
     overall = losses.agg(points.alias("overall"))
-    q, room = F.coalesce("own", "overall"), F.greatest(F.lit(1.0), F.sqrt(1000 / F.col("n_scored"))) * slack
-    inside = F.col("log_loss") - q[0] <= room * (q[1] - q[0])
+    median, room = F.coalesce("own", "overall")[0], F.greatest(F.lit(1.0), F.sqrt(1000 / F.col("n_scored"))) * slack
+    q = F.when(F.col("_n") >= least, F.col("own")).otherwise(F.col("overall"))
+    inside = F.col("log_loss") - median <= room * (q[1] - q[0])
     return (
         scored.join(ranges, F.expr("lang = _lang"), "left")
         .join(F.broadcast(overall))

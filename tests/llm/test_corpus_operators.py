@@ -175,6 +175,15 @@ def test_quality_by_perplexity_and_by_ratio(docs, labels, empty):
         assert judged(docs, labels.limit(0)).count() == docs.count()
 
 
+def test_clean_texts_of_a_rare_language_are_kept(spark):
+    r = random.Random(6)
+    rare = "reka kamen svetlo hisa vrt trg jutro dez".split()
+    data = [(i, _text(r, 200), "en", None, None) for i in range(300)] + [(i, _text(r, 200, rare), "sl", None, None) for i in range(300, 400)]
+    trusted = spark.createDataFrame([(i, 1, 0) for i in range(308)], LABELS)
+    found = perplexity.judged(spark.createDataFrame(data, SCHEMA), trusted, ["doc_id", "lang"])
+    assert found.where("lang = 'sl' and kept").count() >= 97
+
+
 def test_all_trusted_text_counts(spark):
     frame = spark.range(60_000).selectExpr("id as doc_id", "format_string('%04x', id) as text", "1 as quality", "0 as toxic")
     found = trusted_ratio.judged(frame.select("doc_id", "text"), frame.select("doc_id", "quality", "toxic"), ["doc_id"])
