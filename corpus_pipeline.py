@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.llm import byte_bpe, line_dedup, mixing, near_dedup, perplexity
 from salesmart.llm.queries import RANKS
@@ -31,14 +32,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in an order that holds every source's target share throughout."""
-    return mixing.in_order(mixing.mixed(docs))
+    """Put the documents in an order that holds every source's target share throughout.
+
+    Files are not read back in the order they were written in, so mix_slot and
+    mix_position keep each document's place.
+    """
+    mix = mixing.mixed(docs)
+    return mixing.in_order(mix.withColumns({"mix_slot": F.col("slot"), "mix_position": F.col("position")}))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, in the order of the mix."""
+    """Token ids of every document, in the order of the mix: by mix_slot, then mix_position."""
     vocabulary = byte_bpe.broadcast_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
-    return byte_bpe.encode(docs, vocabulary).drop("text")
+    ordered = docs.repartitionByRange("mix_slot", "mix_position").sortWithinPartitions("mix_slot", "mix_position")
+    return byte_bpe.encode(ordered, vocabulary).drop("text")
 
 
 STAGES = [

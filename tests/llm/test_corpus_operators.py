@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from salesmart.llm import (
     byte_bpe,
     filter_lm,
@@ -26,6 +27,7 @@ from salesmart.llm import (
     vector_dedup,
 )
 from salesmart.llm.components import connected_components
+from salesmart.llm.scratch import saved
 from salesmart.llm.words import shingle_set, utf8
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_tokens string"
@@ -157,6 +159,21 @@ def test_every_stretch_of_the_mix_keeps_its_shares(docs, rows, empty, monkeypatc
     assert mixing.in_order(found).columns == docs.columns and mixing.mixed(empty).count() == 0
 
 
+def test_tokens_keep_the_order_of_the_mix(spark, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", "")
+    monkeypatch.setattr(byte_bpe, "broadcast_vocabulary", lambda spark, path: None)
+    monkeypatch.setattr(byte_bpe, "encode", lambda docs, vocabulary: docs)
+    r = random.Random(7)
+    data = [(i, _text(r, r.randint(5, 900)), "en", "ab"[i % 3 == 0], None) for i in range(300)]
+    docs = spark.createDataFrame(data, SCHEMA)
+    want = [x.doc_id for x in mixing.mixed(docs).orderBy("slot", "position").collect()]
+    mix = saved(corpus_pipeline.mix_sources(spark, docs, ""))
+    # stored files come back in any order
+    tokens = corpus_pipeline.encode_texts(spark, mix.repartition(5), "")
+    assert [x.doc_id for x in tokens.collect()] == want
+    assert [x.doc_id for x in saved(tokens).orderBy("mix_slot", "mix_position").collect()] == want
+
+
 def test_tokens_equal_tiktoken_and_decode_to_the_text(spark, docs):
     tiktoken = pytest.importorskip("tiktoken")
     vocabulary = byte_bpe.broadcast_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
