@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import byte_bpe, filter_lm, language_id, line_dedup, mixing, near_dedup, perplexity, substring_dedup, trusted_ratio, vector_dedup
+from salesmart.llm import (
+    byte_bpe,
+    centroids,
+    filter_lm,
+    language_id,
+    line_dedup,
+    mixing,
+    near_dedup,
+    perplexity,
+    prefix_trie,
+    substring_dedup,
+    toxicity,
+    trusted_ratio,
+    vector_dedup,
+)
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -83,3 +97,25 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vector: how many others are within a cosine of 0.95, and its group."""
     return vector_dedup.near_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: its centroid after five rounds over 40, squared distance and sums of distances, and the centroid's digest."""
+    found = centroids.clustered(_table(spark, data_dir, "embeddings"))
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest)
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prefix tree of conversations whose first turns come from the first conversation of their hundred."""
+    first = F.expr("conv_id - conv_id % 100")
+    head = F.crc32(F.col("conv_id").cast("string")) % 6
+    return prefix_trie.prefix_tree(_table(spark, data_dir, "conversations"), first, head)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its probability of being toxic; a fifth of the documents is held out of training."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False)).alias("held_out")
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", held_out)
+    model = toxicity.trained(docs.where("not held_out"), _table(spark, data_dir, "labels"))
+    return toxicity.scored(docs, model, ["doc_id", "held_out"])
