@@ -124,34 +124,26 @@ def peak_hours(clean: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-# The same three views over the stored star tables.
-
-
-def star_daily_sales(fact: DataFrame) -> DataFrame:
-    return daily_sales(fact.withColumn("sale_date", F.to_date("ts")))
-
-
-def _fact_with_product(fact: DataFrame, dim: DataFrame) -> DataFrame:
-    return fact.join(dim.select("product_id", "product", "category"), "product_id")
-
-
-def star_product_totals(fact: DataFrame, dim: DataFrame) -> DataFrame:
-    return (
-        _fact_with_product(fact, dim)
-        .groupBy("product", "category")
-        .agg(money_sum("total").alias("revenue"), F.sum("quantity").cast("long").alias("units_sold"))
-        .orderBy(F.desc("revenue"), F.asc("product"))
-    )
-
-
-def star_category_totals(fact: DataFrame, dim: DataFrame) -> DataFrame:
-    return (
-        _fact_with_product(fact, dim)
-        .groupBy("category")
-        .agg(money_sum("total").alias("revenue"), F.count(F.lit(1)).alias("transactions"))
-        .withColumn("avg_ticket", F.col("revenue").cast("double") / F.col("transactions"))
-        .orderBy(F.desc("revenue"), F.asc_nulls_first("category"))
-    )
+# The three standard views of a stored star, over its tables {fact_sales} and {dim_product}.
+
+STAR_VIEWS = {
+    "daily_sales": """
+        SELECT to_date(ts) AS sale_date, count(*) AS transactions, CAST(sum(total) AS DECIMAL(38,2)) AS revenue,
+            CAST(sum(total) AS DOUBLE) / count(*) AS avg_ticket
+        FROM {fact_sales} GROUP BY to_date(ts)
+    """,
+    "product_totals": """
+        SELECT product, category, CAST(sum(total) AS DECIMAL(38,2)) AS revenue, sum(quantity) AS units_sold
+        FROM {fact_sales} JOIN {dim_product} USING (product_id)
+        GROUP BY product, category ORDER BY revenue DESC, product
+    """,
+    "category_totals": """
+        SELECT category, CAST(sum(total) AS DECIMAL(38,2)) AS revenue, count(*) AS transactions,
+            CAST(sum(total) AS DOUBLE) / count(*) AS avg_ticket
+        FROM {fact_sales} JOIN {dim_product} USING (product_id)
+        GROUP BY category ORDER BY revenue DESC, category NULLS FIRST
+    """,
+}
 
 
 # The same results as DuckDB SQL over pos_lines, product_list and providers; the tests compare them.

@@ -1,30 +1,30 @@
 """Jobs that store tables: clean and quarantine tables, the published star,
-CSV exports, the nightly run and the incremental load.
+CSV exports and the nightly run.
 
 Locations come from `salesmart.sources.storage`: every run writes to a folder
-of its own, and published names switch to it once its tables are complete. Stored tables are read back for the next step,
-which also cuts the lineage of long jobs.
+of its own, and published names switch to it once its tables are complete.
+Stored tables are read back for the next step, which also cuts the lineage of
+long jobs.
 """
 
 from __future__ import annotations
 
-import math
+import uuid
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from ..operators import cleaning, star, views
 from ..operators.cleaning import CLEAN_SALES_SQL
 from ..operators.star import DIM_PRODUCT_SQL
-from ..schema import CLEAN_COLUMNS, CLEAN_SALES, REJECTED_LINES
+from ..functions.money import MONEY_SUM
+from ..schema import CLEAN_SALES, DIM_PRODUCT, DIM_SUPPLIER, FACT_SALES, REJECTED_LINES
+from ..sources.commits import CommitLog
 from ..sources.csv_export import read_csv, write_csv
 from ..sources.feed import read_pos_lines, read_providers
-from ..sources.storage import new_run_dir, register_table, run_dir, write_table
-
-
-SEEN_IDS = StructType([StructField("sale_id", LongType())])
+from ..sources.storage import define, new_run_dir, published_name, register_table, run_dir, stored, write_table
 
 # Clean and quarantine tables ------------------------------------------------------
 
@@ -70,59 +70,81 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 STAR_TABLES = ("fact_sales", "dim_product", "dim_supplier")
 
 
-def publish_star_tables(clean: DataFrame, providers: DataFrame, star_dir: str) -> dict[str, DataFrame]:
-    """Write fact_sales, dim_product and dim_supplier, register them and the views.
+def publish_star_tables(clean: DataFrame, providers: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Write a new version of the star under `root` and make it the current one.
 
-    The tables' names lead to this copy once all three are complete. The product dimension is written
-    first and the fact is built against the stored dimension. The views
-    daily_sales, product_totals and category_totals are (re)defined over
-    the stored tables.
+    The product dimension is written first and the fact is built against the stored
+    dimension. A version counts once it stands in the log of versions, so whoever opens
+    the star gets three tables that belong together. The names of the tables and of the views
+    daily_sales, product_totals and category_totals in the database of
+    published tables then lead to this version, as do the views' names in this session.
     """
     spark = clean.sparkSession
-    write_table(star.dim_product(clean), f"{star_dir}/dim_product")
-    write_table(star.dim_supplier(providers), f"{star_dir}/dim_supplier")
-    dim = spark.read.parquet(f"{star_dir}/dim_product")
-    write_table(star.fact_sales(clean, dim), f"{star_dir}/fact_sales")
-    tables = {name: register_table(spark, name, f"{star_dir}/{name}") for name in STAR_TABLES}
-    _register_views(tables)
+    folder = f"{root}/version-{uuid.uuid4().hex}"
+    write_table(star.dim_product(clean), f"{folder}/dim_product")
+    write_table(star.dim_supplier(providers), f"{folder}/dim_supplier")
+    write_table(star.fact_sales(clean, spark.read.schema(DIM_PRODUCT).parquet(f"{folder}/dim_product")), f"{folder}/fact_sales")
+    CommitLog(spark, f"{root}/versions").append({"folder": folder})
+    tables = {name: register_table(spark, name, f"{folder}/{name}") for name in STAR_TABLES}
+    for name, query in _star_views(folder).items():
+        define(spark, f"CREATE OR REPLACE VIEW {published_name(spark, name)} AS {query}")
+        spark.sql(query).createOrReplaceTempView(name)
     return tables
 
 
-def load_star(spark: SparkSession, star_dir: str) -> dict[str, DataFrame]:
-    """Open a published star in this session: its three tables, and the three views over them."""
-    tables = {name: spark.read.parquet(f"{star_dir}/{name}") for name in STAR_TABLES}
-    for name, table in tables.items():
-        table.createOrReplaceTempView(name)
-    _register_views(tables)
-    return tables
+def _star_views(folder: str) -> dict[str, str]:
+    places = {name: stored(f"{folder}/{name}") for name in STAR_TABLES}
+    return {name: query.format(**places) for name, query in views.STAR_VIEWS.items()}
 
 
-def _register_views(tables: dict[str, DataFrame]) -> None:
-    views.star_daily_sales(tables["fact_sales"]).createOrReplaceTempView("daily_sales")
-    views.star_product_totals(tables["fact_sales"], tables["dim_product"]).createOrReplaceTempView("product_totals")
-    views.star_category_totals(tables["fact_sales"], tables["dim_product"]).createOrReplaceTempView(
-        "category_totals"
-    )
-
+def open_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The current version of the star under `root`: its three tables and three views, by name.
 
-def _table_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    parts = [
-        tables[name].agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
-        for name in STAR_TABLES
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    Works from storage alone, in any session, and makes the six names available in `spark`.
+    """
+    last = CommitLog(spark, f"{root}/versions").last()
+    if last is None:
+        raise FileNotFoundError(f"no star was published under {root}")
+    folder = last[1]["folder"]
+    schemas = dict(zip(STAR_TABLES, (FACT_SALES, DIM_PRODUCT, DIM_SUPPLIER)))
+    relations = {name: spark.read.schema(schema).parquet(f"{folder}/{name}") for name, schema in schemas.items()}
+    relations |= {name: spark.sql(query) for name, query in _star_views(folder).items()}
+    for name, relation in relations.items():
+        relation.createOrReplaceTempView(name)
+    return relations
+
+
+def _counts(tables: dict[str, DataFrame], label: str) -> DataFrame:
+    """One row per table: its name as `label`, and row_count."""
+    parts = [t.agg(F.count("*").alias("row_count")).select(F.lit(name).alias(label), "row_count") for name, t in tables.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def publish_from_feed(spark: SparkSession, data_dir: str) -> tuple[str, dict[str, DataFrame]]:
+    """Clean the feed once, publish the star from it; return its root folder and its tables."""
+    clean_path = f"{new_run_dir(spark, 'star_input', data_dir)}/clean_sales"
+    write_table(cleaning.clean_sales(read_pos_lines(spark, data_dir)), clean_path)
+    root = run_dir(spark, "star", data_dir)
+    clean = spark.read.schema(CLEAN_SALES).parquet(clean_path)
+    return root, publish_star_tables(clean, read_providers(spark, data_dir), root)
 
 
 def publish_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star schema; return row counts of the stored tables read back by name."""
-    clean = cleaning.clean_sales(read_pos_lines(spark, data_dir))
-    tables = publish_star_tables(clean, read_providers(spark, data_dir), new_run_dir(spark, "star", data_dir))
-    return _table_counts(tables)
+    return _counts(publish_from_feed(spark, data_dir)[1], "table_name")
+
+
+def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star, open it in a session of its own, and describe the six relations found there."""
+    root, _ = publish_from_feed(spark, data_dir)
+    later = spark.newSession()
+    rows = []
+    for name in open_star(later, root):
+        relation = later.table(name)
+        amount = next((c for c in ("revenue", "total") if c in relation.columns), None)
+        revenue = F.sum(amount).cast(MONEY_SUM) if amount else F.lit(None)
+        rows.append((name, *relation.agg(F.count("*"), revenue).first()))
+    return spark.createDataFrame(rows, "relation string, row_count long, revenue decimal(38,2)")
 
 
 # CSV exports ------------------------------------------------------------------------------
@@ -176,118 +198,11 @@ def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     write_table(report, f"{base}/cleaning_report")
     clean = spark.read.schema(CLEAN_SALES).parquet(f"{base}/clean_sales")
-    tables = publish_star_tables(clean, read_providers(spark, data_dir), f"{base}/star")
+    tables = publish_star_tables(clean, read_providers(spark, data_dir), run_dir(spark, "star", data_dir))
     export_bundle(clean, tables["dim_product"], tables["dim_supplier"], f"{base}/csv").collect()
     return views.headline_totals(clean)
 
 
-# Incremental load --------------------------------------------------------------------------------
-
-
-class CleanStore:
-    """A clean sales table loaded in batches, with its quarantine and seen ids.
-
-    Layout under `path`: clean/, rejected/ and seen/ are Parquet tables
-    partitioned by `batch`; commits/ holds one small JSON file per committed
-    batch. Writing a batch replaces its own folders as a whole, so running a
-    batch again, with the same or other lines, leaves nothing of the first run.
-    seen/ holds only the ids that are new in a batch.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _exists(self, sub: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{sub}")
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
-
-    def _write(self, df: DataFrame, sub: str, batch: int) -> None:
-        df.drop("batch").write.mode("overwrite").parquet(f"{self.path}/{sub}/batch={batch}")
-
-    def _read(self, sub: str, schema: StructType) -> DataFrame:
-        schema = StructType([*schema.fields, StructField("batch", IntegerType())])
-        if not self._exists(sub):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{sub}")
-
-    def merge_batch(self, lines: DataFrame, batch: int) -> None:
-        """Clean one batch of feed lines against every id seen in earlier batches.
-
-        Only the first copy of each id in the batch is looked up.
-        """
-        flagged = cleaning.flag_lines(lines)
-        again = F.coalesce(F.col("reason") == "duplicate", F.lit(False))
-        seen = self._read("seen", SEEN_IDS).filter(F.col("batch") < batch).select(F.col("sale_id").alias("_id"), F.lit(True).alias("_seen"))
-        firsts = flagged.filter(~again).join(seen, F.col("sale_id").eqNullSafe(F.col("_id")), "left").drop("_id")
-        firsts = firsts.withColumn("reason", F.when(F.col("_seen"), "duplicate").otherwise(F.col("reason")))
-        flagged = firsts.unionByName(flagged.filter(again).withColumn("_seen", F.lit(True)))
-        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self._write(cleaning.clean_from_flags(flagged), "clean", batch)
-            self._write(cleaning.rejected_from_flags(flagged), "rejected", batch)
-            self._write(flagged.filter("_seen IS NULL").select("sale_id"), "seen", batch)
-        finally:
-            flagged.unpersist()
-
-    def commit(self, batch: int, high: int) -> None:
-        """Record batch `batch` (feed_seq up to `high`) as committed."""
-        record = self.spark.createDataFrame([(batch, high)], "batch int, high long")
-        record.coalesce(1).write.mode("overwrite").json(f"{self.path}/commits/{batch:09d}")
-
-    def last_commit(self) -> tuple[int, int] | None:
-        if not self._exists("commits"):
-            return None
-        rows = self.spark.read.json(f"{self.path}/commits/*").agg(F.max(F.struct("batch", "high"))).first()
-        if rows is None or rows[0] is None:
-            return None
-        return int(rows[0]["batch"]), int(rows[0]["high"])
-
-    def clean(self) -> DataFrame:
-        """Every clean line loaded so far."""
-        return self._read("clean", CLEAN_SALES).select(*CLEAN_COLUMNS)
-
-    def clean_batch(self, batch: int) -> DataFrame:
-        """The clean lines of one batch."""
-        return self._read("clean", CLEAN_SALES).filter(F.col("batch") == batch).select(*CLEAN_COLUMNS)
-
-
-def load_increments(spark: SparkSession, raw: DataFrame, store: CleanStore, batch_span: int) -> int:
-    """Load every feed line after the last committed batch, `batch_span` feed_seq values per batch.
-
-    Restarts resume after the last commit; a batch that was written but not
-    committed is simply written again. Returns the last committed batch.
-    """
-    last = store.last_commit()
-    batch, high = last if last else (-1, None)
-    pending = raw if high is None else raw.filter(F.col("feed_seq") > high)
-    bounds = pending.agg(F.min("feed_seq"), F.max("feed_seq")).first()
-    if bounds is None or bounds[0] is None:
-        return batch
-    low, top = int(bounds[0]), int(bounds[1])
-    start = low
-    while start <= top:
-        end = start + batch_span - 1
-        batch += 1
-        lines = pending.filter(F.col("feed_seq").between(start, end))
-        store.merge_batch(lines, batch)
-        store.commit(batch, min(end, top))
-        start = end + 1
-    return batch
-
-
-def incremental_refresh(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
-    """Bring the stored clean table up to date with the feed in `batches` feed_seq ranges."""
-    raw = read_pos_lines(spark, data_dir)
-    bounds = raw.agg(F.min("feed_seq"), F.max("feed_seq")).first()
-    span = 1 if bounds[0] is None else max(1, math.ceil((bounds[1] - bounds[0] + 1) / batches))
-    store = CleanStore(spark, run_dir(spark, "incremental", data_dir))
-    load_increments(spark, raw, store, span)
-    return store.clean()
-
-
 # The same results as DuckDB SQL over pos_lines, product_list and providers; the tests compare them.
 
 PUBLISH_STAR_SQL = f"""
@@ -296,6 +211,15 @@ PUBLISH_STAR_SQL = f"""
     UNION ALL SELECT 'dim_supplier', count(*) FROM providers
 """
 
+LOAD_STAR_SQL = f"""
+    SELECT 'fact_sales' AS relation, count(*) AS row_count, CAST(sum(total) AS DECIMAL(38,2)) AS revenue FROM ({CLEAN_SALES_SQL})
+    UNION ALL SELECT 'dim_product', count(*), NULL FROM ({DIM_PRODUCT_SQL})
+    UNION ALL SELECT 'dim_supplier', count(*), NULL FROM providers
+    UNION ALL SELECT 'daily_sales', count(*), sum(revenue) FROM ({views.DAILY_SALES_SQL})
+    UNION ALL SELECT 'product_totals', count(*), sum(revenue) FROM ({views.PRODUCT_TOTALS_SQL})
+    UNION ALL SELECT 'category_totals', count(*), sum(revenue) FROM ({views.CATEGORY_TOTALS_SQL})
+"""
+
 EXPORT_CSV_BUNDLE_SQL = f"""
     SELECT 'products' AS file_name, count(*) AS row_count FROM ({DIM_PRODUCT_SQL})
     UNION ALL SELECT 'suppliers', count(*) FROM providers

@@ -86,15 +86,38 @@ REJECTED_LINES = StructType(
 )
 REJECTED_COLUMNS = tuple(f.name for f in REJECTED_LINES.fields)
 
-FACT_COLUMNS = (
-    "sale_id",
-    "ts",
-    "product_id",
-    "quantity",
-    "unit_price",
-    "total",
-    "hour_of_day",
-    "weekday_name",
-    "month_num",
-    "iso_week",
+# The star schema.
+FACT_SALES = StructType(
+    [
+        StructField("sale_id", LongType()),
+        StructField("ts", TimestampNTZType()),
+        StructField("product_id", LongType()),
+        StructField("quantity", IntegerType()),
+        StructField("unit_price", MONEY),
+        StructField("total", MONEY),
+        StructField("hour_of_day", IntegerType()),
+        StructField("weekday_name", StringType()),
+        StructField("month_num", IntegerType()),
+        StructField("iso_week", IntegerType()),
+    ]
+)
+FACT_COLUMNS = tuple(f.name for f in FACT_SALES.fields)
+
+DIM_PRODUCT = StructType(
+    [
+        StructField("product_id", LongType()),
+        StructField("product", StringType()),
+        StructField("category", StringType()),
+        StructField("reference_price", MONEY),
+        StructField("supplier_id", LongType()),
+    ]
+)
+
+DIM_SUPPLIER = StructType(
+    [
+        StructField("supplier_id", LongType()),
+        StructField("supplier", StringType()),
+        StructField("city", StringType()),
+        StructField("phone", StringType()),
+    ]
 )

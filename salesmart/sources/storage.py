@@ -15,6 +15,7 @@ import hashlib
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.salesmart.output.dir"
@@ -71,15 +72,38 @@ def write_table(df: DataFrame, path: str, *, partition_by: tuple[str, ...] = ())
     writer.parquet(path)
 
 
-def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Expose the Parquet table at `path` as `name` in the database of published tables.
+def published_name(spark: SparkSession, name: str) -> str:
+    """`name` in the database of published tables.
 
     The database is `spark.salesmart.database` (default: salesmart), so tables
     of the same name elsewhere stay as they are.
     """
-    database = spark.conf.get(DATABASE_CONF, "salesmart")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    table = f"`{database}`.`{name}`"
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.catalog.createTable(table, path=path, source="parquet")
+    return f"`{spark.conf.get(DATABASE_CONF, 'salesmart')}`.`{name}`"
+
+
+def define(spark: SparkSession, statement: str) -> None:
+    """Run a statement that creates or replaces a published name, also while another run does the same."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{spark.conf.get(DATABASE_CONF, 'salesmart')}`")
+    try:
+        spark.sql(statement)
+    except AnalysisException as error:
+        if "ALREADY_EXISTS" not in (error.getCondition() or ""):
+            raise
+        spark.sql(statement)  # created in between; now it is replaced
+
+
+def stored(path: str) -> str:
+    """The Parquet table at `path`, as a relation in SQL."""
+    return "parquet.`" + path.replace("`", "``") + "`"
+
+
+def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Make `name` in the database of published tables lead to the Parquet table at `path`.
+
+    An existing table is pointed to the new place, so its name never goes missing.
+    """
+    table = published_name(spark, name)
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    define(spark, f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
     return spark.table(table)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions.money import MONEY, money_sum, ratio
 from ..operators.cleaning import CLEAN_SALES_SQL
-from ..plans.refresh import CleanStore
+from ..plans.incremental import CleanStore
 from ..schema import POS_LINES
 from ..sources.feed import table_path
 from ..sources.storage import run_dir, write_table

@@ -5,12 +5,23 @@ import tempfile
 from concurrent.futures import ThreadPoolExecutor
 
 from salesmart.operators import cleaning, star, views
-from salesmart.plans.refresh import CleanStore, clean_sales, export_bundle, load_increments, load_star, publish_star, rejected_lines
+from salesmart.plans.incremental import CleanStore, StarStore, incremental_star, load_increments
+from salesmart.plans.refresh import (
+    LOAD_STAR_SQL,
+    clean_sales,
+    export_bundle,
+    load_star,
+    open_star,
+    publish_from_feed,
+    publish_star_tables,
+    rejected_lines,
+)
 from salesmart.schema import CLEAN_COLUMNS
 from salesmart.sources.csv_export import read_csv, write_csv
 from salesmart.sources.feed import read_pos_lines
 from salesmart.streaming.feed_stream import daily_partials, daily_summary_from_partials, run_clean_stream
 
+from .compare import assert_same, duck
 from .fixtures import ODD_LINES, WORKED_LINES, feed, providers
 
 LINES = WORKED_LINES + ODD_LINES
@@ -40,11 +51,11 @@ def test_csv_exports_read_back_exactly(spark):
 def test_incremental_batches_equal_one_full_clean(spark):
     store = CleanStore(spark, tempfile.mkdtemp(prefix="salesmart-inc-"))
     first_part = feed(spark, LINES[:9])
-    assert load_increments(spark, first_part, store, batch_span=4) == 2
+    assert load_increments(first_part, store, batch_span=4) == 2
     everything = feed(spark, LINES)
     # A restart resumes after the last committed batch.
-    assert load_increments(spark, everything, store, batch_span=3) == 5
-    assert load_increments(spark, everything, store, batch_span=3) == 5
+    assert load_increments(everything, store, batch_span=3) == 5
+    assert load_increments(everything, store, batch_span=3) == 5
     expected = _rows(cleaning.clean_sales(everything))
     assert _rows(store.clean()) == expected
     # Rerunning a committed batch leaves the table unchanged.
@@ -56,15 +67,18 @@ def test_batch_stopped_before_its_commit_is_replaced(spark):
     store = CleanStore(spark, tempfile.mkdtemp(prefix="salesmart-stop-"))
     everything = feed(spark, LINES)
     store.merge_batch(everything.filter("feed_seq <= 9"), 0)  # stops before commit()
-    load_increments(spark, everything, store, batch_span=2)
+    load_increments(everything, store, batch_span=2)
     assert _rows(store.clean()) == _rows(cleaning.clean_sales(everything))
 
 
 def test_first_batch_without_clean_lines(spark):
     store = CleanStore(spark, tempfile.mkdtemp(prefix="salesmart-none-"))
     store.merge_batch(feed(spark, [LINES[2]]), 0)
+    store.commit(0, 3)
     assert store.clean().count() == 0
     store.merge_batch(feed(spark, LINES[3:5]), 1)
+    assert store.clean().count() == 0  # not before the batch is committed
+    store.commit(1, 5)
     assert _rows(store.clean()) == _rows(cleaning.clean_sales(feed(spark, LINES[2:5])))
 
 
@@ -75,12 +89,77 @@ def test_names_keep_their_outer_spaces_in_csv(spark):
     assert sorted(r[0] for r in read_csv(spark, path, names.schema).collect()) == [" tea", "tea", "tea "]
 
 
-def test_published_star_opens_again(spark, sf001):
-    counts = {r.table_name: r.row_count for r in publish_star(spark, sf001).collect()}
-    location = spark.sql("DESCRIBE FORMATTED salesmart.fact_sales").where("col_name = 'Location'").first()[1]
-    tables = load_star(spark, location.rsplit("/", 1)[0])
-    assert {name: t.count() for name, t in tables.items()} == counts
-    assert spark.table("category_totals").agg({"transactions": "sum"}).first()[0] > 0
+def _tables(tables):
+    return {name: sorted(map(tuple, t.select(*sorted(t.columns)).collect()), key=str) for name, t in tables.items()}
+
+
+def _star(spark, lines):
+    """The star that one run over all `lines` gives."""
+    clean = cleaning.clean_sales(feed(spark, lines))
+    dim = star.dim_product(clean)
+    return {"fact_sales": star.fact_sales(clean, dim), "dim_product": dim, "dim_supplier": star.dim_supplier(providers(spark))}
+
+
+def test_star_grows_in_batches_without_renumbering(spark):
+    path = tempfile.mkdtemp(prefix="salesmart-star-")
+    old = providers(spark).limit(1)
+    assert load_increments(feed(spark, LINES[:7]), StarStore(spark, path, old, ids_per_folder=4), batch_span=3) == 2
+    first = _tables(StarStore(spark, path, old).tables())
+    assert first["fact_sales"] == _tables(_star(spark, LINES[:7]))["fact_sales"]
+    store = StarStore(spark, path, providers(spark), ids_per_folder=4)
+    store.merge_batch(feed(spark, LINES[7:]), 3)  # stops before its commit
+    assert _tables(store.tables()) == first
+    load_increments(feed(spark, LINES), store, batch_span=4)
+    full = _tables(_star(spark, LINES))
+    assert _tables(store.tables()) == full
+    store.merge_batch(feed(spark, LINES[:2]), 1)  # a committed batch stays as it is
+    assert load_increments(feed(spark, LINES), store, batch_span=1) == store.last_commit()[0]
+    assert _tables(store.tables()) == full
+
+
+def test_batches_look_up_only_ids_near_their_own(spark):
+    store = CleanStore(spark, tempfile.mkdtemp(prefix="salesmart-near-"), ids_per_folder=100)
+    lines = [(i, i, *WORKED_LINES[0][2:]) for i in range(1, 1001)]
+    load_increments(feed(spark, lines), store, batch_span=500)
+    near = store.seen_near(feed(spark, [(2000, 950, *WORKED_LINES[0][2:]), (2001, 5000, *WORKED_LINES[0][2:])]), 2)
+    assert sorted(r[0] for r in near.collect()) == list(range(900, 1000))
+    assert len(near.inputFiles()) >= 1 and "PartitionFilters: [isnotnull(batch" in near._jdf.queryExecution().toString()
+
+
+def test_incremental_star_equals_published_star(spark, odd_dir):
+    published = publish_from_feed(spark, odd_dir)[1]["fact_sales"]
+    assert _tables({"f": incremental_star(spark, odd_dir)}) == _tables({"f": published})
+
+
+def test_star_opens_from_storage_in_another_session(spark, odd_dir, sf001):
+    for folder in (odd_dir, sf001):
+        assert_same(load_star(spark, folder), duck(folder), LOAD_STAR_SQL)
+
+
+def test_published_views_are_found_by_name_in_any_session(spark, odd_dir):
+    publish_from_feed(spark, odd_dir)
+    later = spark.newSession()
+    lines = later.table("salesmart.fact_sales").count()
+    assert later.table("salesmart.daily_sales").agg({"transactions": "sum"}).first()[0] == lines > 0
+    assert later.table("salesmart.product_totals").count() == later.table("salesmart.dim_product").count()
+    assert later.table("salesmart.category_totals").count() > 0
+
+
+def test_readers_never_meet_a_half_published_star(spark):
+    root = tempfile.mkdtemp(prefix="salesmart-versions-")
+    feeds = [cleaning.clean_sales(feed(spark, lines)).persist() for lines in (WORKED_LINES, LINES)]
+    publish_star_tables(feeds[0], providers(spark), root)
+    with ThreadPoolExecutor(2) as pool:
+        runs = [pool.submit(publish_star_tables, clean, providers(spark), root) for clean in feeds * 2]
+        reader, seen = spark.newSession(), 0
+        while seen < 3 or not all(r.done() for r in runs):
+            relations = open_star(reader, root)
+            products = relations["fact_sales"].where("product_id is not null").select("product_id").distinct().count()
+            assert products == relations["dim_product"].count()
+            assert reader.table("salesmart.product_totals").count() > 0
+            seen += 1
+        for r in runs:
+            r.result()
 
 
 def test_storing_jobs_run_side_by_side_and_again(spark, sf001):
