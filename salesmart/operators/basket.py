@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.measures import line_count
 from ..functions.ordering import sequence
 from ..sources.storage import ensure_checkpoint_dir
 from .star import STAR_LINES_SQL
@@ -31,7 +32,7 @@ def day_products(clean: DataFrame) -> DataFrame:
     return (
         clean.filter(F.col("product").isNotNull())
         .groupBy("sale_date", "product")
-        .agg(F.count(F.lit(1)).alias("lines"))
+        .agg(line_count(clean).alias("lines"))
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import sale_year
+from ..functions.measures import line_count
 from ..functions.money import MONEY, SHARE, money_sum, percent, ratio, sql_percent, sql_ratio
 from .revenue import growth_columns, trend
 from .star import STAR_LINES_SQL
@@ -23,7 +24,7 @@ def category_kpis(clean: DataFrame) -> DataFrame:
     """Per category: lines, units, revenue, average ticket, revenue share, products sold."""
     per = per_product(
         clean,
-        lines=F.count(F.lit(1)),
+        lines=line_count(clean),
         units=F.sum("quantity").cast("long"),
         revenue=money_sum("total"),
     )

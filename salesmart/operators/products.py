@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import sale_year
+from ..functions.measures import line_count
 from ..functions.money import MONEY, SHARE, money_sum, percent, ratio, sql_percent, sql_ratio
 from ..functions.ordering import sequence
 from .cleaning import CLEAN_SALES_SQL
@@ -73,7 +74,7 @@ def abc_matrix(clean: DataFrame) -> DataFrame:
 def _product_metrics(clean: DataFrame) -> DataFrame:
     return per_product(
         clean,
-        lines=F.count(F.lit(1)),
+        lines=line_count(clean),
         units_sold=F.sum("quantity").cast("long"),
         revenue=money_sum("total"),
         days_sold=F.count_distinct("sale_date"),

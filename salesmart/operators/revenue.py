@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import iso_year, sale_year
+from ..functions.measures import largest_total, line_count, smallest_total
 from ..functions.money import GROWTH, MONEY, money_sum, percent, ratio, sql_percent, sql_ratio
 from .cleaning import CLEAN_SALES_SQL
 
@@ -19,10 +20,10 @@ from .cleaning import CLEAN_SALES_SQL
 def revenue_kpis(clean: DataFrame) -> DataFrame:
     """One row: lines, revenue, average, smallest and largest ticket, trading days."""
     return clean.agg(
-        F.count(F.lit(1)).alias("total_transactions"),
+        line_count(clean).alias("total_transactions"),
         money_sum("total").alias("total_revenue"),
-        F.min("total").cast(MONEY).alias("min_ticket"),
-        F.max("total").cast(MONEY).alias("max_ticket"),
+        smallest_total(clean).cast(MONEY).alias("min_ticket"),
+        largest_total(clean).cast(MONEY).alias("max_ticket"),
         F.count_distinct("sale_date").alias("trading_days"),
     ).select(
         "total_transactions",
@@ -50,7 +51,7 @@ def trend(revenue: Column, prev: Column) -> Column:
 
 def _monthly(clean: DataFrame, keys: list[str]) -> DataFrame:
     per = clean.groupBy(*keys).agg(
-        money_sum("total").alias("revenue"), F.count(F.lit(1)).alias("transactions")
+        money_sum("total").alias("revenue"), line_count(clean).alias("transactions")
     )
     w = Window.orderBy(*keys)
     g = growth_columns(F.col("revenue"), w)
@@ -94,7 +95,7 @@ def weekly_rolling_by_year(clean: DataFrame, weeks: int = 4) -> DataFrame:
 def daily_revenue(clean: DataFrame) -> DataFrame:
     """sale_date, revenue, transactions: the base of the daily reports."""
     return clean.groupBy("sale_date").agg(
-        money_sum("total").alias("revenue"), F.count(F.lit(1)).alias("transactions")
+        money_sum("total").alias("revenue"), line_count(clean).alias("transactions")
     )
 
 

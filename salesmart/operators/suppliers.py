@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import sale_year
+from ..functions.measures import id_count, line_count
 from ..functions.money import MONEY, SHARE, money_sum, percent, ratio, sql_percent, sql_ratio
 from .cleaning import CLEAN_SALES_SQL
 from .revenue import growth_columns
@@ -35,8 +36,8 @@ def supplier_revenue(clean: DataFrame, providers: DataFrame) -> DataFrame:
     per = _credited(
         clean,
         providers,
-        lines=F.count(F.lit(1)),
-        with_id=F.count("sale_id"),
+        lines=line_count(clean),
+        with_id=id_count(clean),
         revenue=money_sum("total"),
     )
     grouped = per.groupBy("supplier", "city").agg(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import PEAK_HOURS, time_segment, weekday_order
+from ..functions.measures import line_count
 from ..functions.money import MONEY, SHARE, money_sum, percent, ratio, sql_percent, sql_ratio
 from .cleaning import CLEAN_SALES_SQL
 
@@ -18,7 +19,7 @@ def _all() -> Window:
 def hourly_traffic(clean: DataFrame) -> DataFrame:
     """Per hour of day: lines, revenue, share of lines and time segment."""
     per = clean.groupBy("hour_of_day").agg(
-        F.count(F.lit(1)).alias("transactions"), money_sum("total").alias("revenue")
+        line_count(clean).alias("transactions"), money_sum("total").alias("revenue")
     )
     return per.select(
         "hour_of_day",
@@ -32,7 +33,7 @@ def hourly_traffic(clean: DataFrame) -> DataFrame:
 def weekday_performance(clean: DataFrame) -> DataFrame:
     """Per day of week, Monday first: lines, revenue, average ticket, revenue share."""
     per = clean.groupBy("weekday_name").agg(
-        F.count(F.lit(1)).alias("transactions"), money_sum("total").alias("revenue")
+        line_count(clean).alias("transactions"), money_sum("total").alias("revenue")
     )
     return per.select(
         "weekday_name",
