@@ -104,6 +104,13 @@ def clean_sales(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return _clean_projection(typed.filter(_check_reason().isNull()), extra).select(*CLEAN_COLUMNS, *extra)
 
 
+def judged_lines(raw: DataFrame) -> DataFrame:
+    """Every raw line with typed fields under their own names, and the `reason` it fails by itself (NULL if none)."""
+    judged = _typed(raw).withColumn("reason", _check_reason())
+    fields = ("ts", "quantity", "unit_price", "total")
+    return judged.withColumns({f: F.col(f"_{f}") for f in fields}).drop(*(f"_{f}" for f in fields))
+
+
 def flag_lines(raw: DataFrame) -> DataFrame:
     """Every raw line with its typed fields and `reason` (NULL for clean lines)."""
     flagged = _typed(flag_first_copies(raw))

@@ -82,6 +82,37 @@ def supplier_monthly_growth(clean: DataFrame, providers: DataFrame) -> DataFrame
     ).orderBy("supplier_id", "sale_year", "month_num")
 
 
+def supplier_price_drift(clean: DataFrame, catalogue: DataFrame, providers: DataFrame) -> DataFrame:
+    """Per supplier and calendar month: mean unit price against the catalogue's, and how the difference moved.
+
+    Each line of a catalogue product counts once, whatever its quantity. drift_pct is
+    100 x (prices - list prices) / list prices; change_pts its change since the
+    supplier's previous month with sales.
+    """
+    with_year = clean.withColumn("sale_year", sale_year(F.col("ts")))
+    prices = {"lines": line_count(clean), "charged": money_sum("unit_price")}
+    listed = catalogue.filter("product IS NOT NULL").groupBy("product").agg(F.min("list_price").alias("list_price"))
+    per = _credited(with_year, providers, "sale_year", "month_num", **prices).join(listed, "product")
+    monthly = per.groupBy("supplier_id", "sale_year", "month_num", "supplier").agg(
+        F.sum("lines").cast("long").alias("lines"),
+        money_sum("charged").alias("charged"),
+        money_sum(F.col("list_price") * F.col("lines")).alias("listed"),
+    )
+    drift = percent(F.col("charged") - F.col("listed"), F.col("listed"), 2).cast("decimal(20,2)")
+    before = F.lag("drift_pct").over(Window.partitionBy("supplier_id").orderBy("sale_year", "month_num"))
+    return monthly.withColumn("drift_pct", drift).select(
+        "supplier_id",
+        "sale_year",
+        "month_num",
+        "supplier",
+        "lines",
+        ratio(F.col("charged"), F.col("lines"), 2).cast(MONEY).alias("avg_unit_price"),
+        ratio(F.col("listed"), F.col("lines"), 2).cast(MONEY).alias("avg_list_price"),
+        "drift_pct",
+        (F.col("drift_pct") - before).cast("decimal(20,2)").alias("change_pts"),
+    ).orderBy("supplier_id", "sale_year", "month_num")
+
+
 def unknown_suppliers(clean: DataFrame, providers: DataFrame) -> DataFrame:
     """Supplier ids on clean lines that the supplier master lacks."""
     per = (
@@ -132,6 +163,21 @@ SUPPLIER_MONTHLY_GROWTH_SQL = f"""
     FROM g
 """
 
+SUPPLIER_PRICE_DRIFT_SQL = f"""
+    WITH m AS (
+        SELECT credited_id AS supplier_id, CAST(year(ts) AS INTEGER) AS sale_year, month_num, supplier,
+            count(*) AS lines, sum(unit_price) AS charged, sum(list_price) AS listed
+        FROM ({_CREDITED}) JOIN (SELECT DISTINCT product, list_price FROM product_list) USING (product)
+        GROUP BY ALL
+    ), d AS (SELECT *, CAST({sql_percent("charged - listed", "listed", 2)} AS DECIMAL(20,2)) AS drift_pct FROM m)
+    SELECT supplier_id, sale_year, month_num, supplier, lines,
+        CAST({sql_ratio("charged", "lines", 2)} AS DECIMAL(18,2)) AS avg_unit_price,
+        CAST({sql_ratio("listed", "lines", 2)} AS DECIMAL(18,2)) AS avg_list_price,
+        drift_pct,
+        CAST(drift_pct - lag(drift_pct) OVER (PARTITION BY supplier_id ORDER BY sale_year, month_num) AS DECIMAL(20,2)) AS change_pts
+    FROM d
+"""
+
 UNKNOWN_SUPPLIERS_SQL = f"""
     SELECT supplier_id, count(*) AS lines, CAST(sum(total) AS DECIMAL(38,2)) AS revenue
     FROM ({CLEAN_SALES_SQL})

@@ -18,8 +18,10 @@ from ..operators import (
     basket,
     categories,
     cleaning,
+    conform,
     forecast,
     products,
+    resends,
     revenue,
     star,
     suppliers,
@@ -49,6 +51,15 @@ def duplicate_sale_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.duplicate_sale_ids(raw, cleaning.clean_sales(raw))
 
 
+def conformed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    # The feed's names include those of the clean lines and cost one column to read.
+    return conform.conformed_sales(_clean(spark, data_dir), read_pos_lines(spark, data_dir), read_product_list(spark, data_dir))
+
+
+def resend_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return resends.resend_delay_profile(read_pos_lines(spark, data_dir))
+
+
 # Star schema --------------------------------------------------------------------
 
 
@@ -243,6 +254,11 @@ def supplier_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return suppliers.supplier_monthly_growth(_clean(spark, data_dir), read_providers(spark, data_dir))
 
 
+def supplier_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    providers = read_providers(spark, data_dir)
+    return suppliers.supplier_price_drift(_clean(spark, data_dir), read_product_list(spark, data_dir), providers)
+
+
 def unknown_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return suppliers.unknown_suppliers(_clean(spark, data_dir), read_providers(spark, data_dir))
 

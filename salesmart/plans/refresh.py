@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, star, views
+from ..operators import cleaning, resends, star, views
 from ..operators.cleaning import CLEAN_SALES_SQL
 from ..operators.star import DIM_PRODUCT_SQL
 from ..functions.money import MONEY_SUM
@@ -65,6 +65,13 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(REJECTED_LINES).parquet(rejected_path)
 
 
+def recovered_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the sales that a valid resend wins back as the table recovered_sales; return it."""
+    path = f"{new_run_dir(spark, 'recovered', data_dir)}/recovered_sales"
+    write_table(resends.recovered_sales(read_pos_lines(spark, data_dir)), path)
+    return register_table(spark, "recovered_sales", path)
+
+
 # Star schema ----------------------------------------------------------------------------
 
 STAR_TABLES = ("fact_sales", "dim_product", "dim_supplier")

@@ -7,7 +7,9 @@ from salesmart.operators import (
     basket,
     categories,
     cleaning,
+    conform,
     products,
+    resends,
     revenue,
     star,
     suppliers,
@@ -22,6 +24,9 @@ CASES = {
     "cleaning_report": cleaning.CLEANING_REPORT_SQL,
     "raw_field_profile": cleaning.RAW_FIELD_PROFILE_SQL,
     "duplicate_sale_ids": cleaning.DUPLICATE_SALE_IDS_SQL,
+    "conformed_sales": conform.CONFORMED_SALES_SQL,
+    "resend_delay_profile": resends.RESEND_DELAY_PROFILE_SQL,
+    "supplier_price_drift": suppliers.SUPPLIER_PRICE_DRIFT_SQL,
     "dim_product": star.DIM_PRODUCT_SQL,
     "dim_supplier": star.DIM_SUPPLIER_SQL,
     "fact_sales": star.FACT_SALES_SQL,
