@@ -4,11 +4,16 @@ Lines are first reduced to one row per (day, product) with the day's line
 count - a partial aggregate, so a product sold thousands of times a day
 becomes one row. Pair counts are then the entries of the product-by-product
 matrix X'X, where X is the day-by-product matrix of those counts (or of
-0/1 for "sold that day"). It is computed block by block: products are
-numbered in name order and cut into blocks of `block_size`; every task
-receives the (day, product) rows of two blocks and multiplies them with
+0/1 for "sold that day"). It is computed block by block: every task
+receives the (day, product) rows of two blocks of products and multiplies them with
 numpy, emitting only the pairs that reach the threshold. No task ever sees
 more than two blocks of products, and no per-day list of pairs is built.
+
+Most blocks are never multiplied. A pair's count can't exceed the product of the two
+products' norms (the roots of their summed squares), so products are cut into blocks by
+falling norm, and blocks whose largest norms don't reach the threshold together
+are left out. For the k best pairs, the first block alone gives k
+counts; the smallest of them is a threshold that no better pair can miss.
 """
 
 from __future__ import annotations
@@ -36,25 +41,61 @@ def day_products(clean: DataFrame) -> DataFrame:
     )
 
 
+def block_reach(squares: list[int], threshold: int) -> list[int]:
+    """For each block, the last block that it may form a pair of `threshold` with; -1 if none.
+
+    `squares` holds every block's largest squared norm, in falling order.
+    """
+    reach, last = [], len(squares) - 1
+    for square in squares:
+        while last >= 0 and square * squares[last] < threshold * threshold:
+            last -= 1
+        reach.append(last)
+    return reach
+
+
+def _in_blocks(day_weights: DataFrame, block_size: int) -> tuple[DataFrame, list[int]]:
+    """product, idx and block of every product by falling norm, and the largest squared norm of each block."""
+    norms = day_weights.groupBy("product").agg(F.sum(F.col("w") * F.col("w")).alias("square"))
+    numbered = sequence(norms, [F.desc("square"), F.asc("product")], "idx")
+    names = numbered.withColumn("block", ((F.col("idx") - 1) / block_size).cast("int"))
+    squares = names.groupBy("block").agg(F.max("square").alias("square")).orderBy("block").collect()  # one per block
+    return names, [r.square for r in squares]
+
+
 def pair_counts(day_weights: DataFrame, min_count: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Sum over days of w_a * w_b for product pairs a < b (name order) reaching `min_count`.
 
     `day_weights` has columns sale_date, product, w (one row per day and
     product). Returns product_a, product_b, count.
     """
-    names = sequence(day_weights.select("product").distinct(), [F.asc("product")], "idx")
-    blocks = names.select("product", "idx", ((F.col("idx") - 1) / block_size).cast("int").alias("block"))
-    last_block = blocks.agg(F.max("block")).first()[0]
-    if last_block is None:
-        return day_weights.sparkSession.createDataFrame([], "product_a string, product_b string, count long")
-    rows = day_weights.join(blocks, "product").select("sale_date", "idx", "block", "w")
-    # Each row joins the tasks of its own block paired with every block: (block, j) for
-    # j >= block and (i, block) for i < block. Rows are copied once per block, not per pair.
-    n = last_block + 1
-    targets = F.array_union(
-        F.transform(F.sequence(F.col("block"), F.lit(n - 1)), lambda j: F.struct(F.col("block").alias("bi"), j.alias("bj"), F.lit(0).alias("side"))),
+    names, squares = _in_blocks(day_weights, block_size)
+    return _block_pairs(day_weights, names, block_reach(squares, min_count), min_count)
+
+
+def best_pairs(day_weights: DataFrame, min_count: int, k: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Those pairs of `pair_counts` that can be among the k with the highest count, ties included."""
+    names, squares = _in_blocks(day_weights, block_size)
+    first = _block_pairs(day_weights, names, [0] if squares else [], min_count).select("count")
+    found = [r[0] for r in first.orderBy(F.desc("count")).limit(k).collect()]
+    threshold = max(min_count, found[-1]) if len(found) == k else min_count
+    return _block_pairs(day_weights, names, block_reach(squares, threshold), threshold)
+
+
+def _block_pairs(day_weights: DataFrame, names: DataFrame, reach: list[int], min_count: int) -> DataFrame:
+    """Pairs reaching `min_count` among the blocks that `reach` lets meet."""
+    spark = day_weights.sparkSession
+    if not reach:
+        return spark.createDataFrame([], "product_a string, product_b string, count long")
+    met = spark.createDataFrame([(b, r) for b, r in enumerate(reach) if r >= 0] or [(-1, -1)], "block int, reach int")
+    rows = day_weights.join(names.join(met, "block").select("product", "idx", "block", "reach"), "product")
+    # Each row joins the tasks of its own block paired with every block in reach: (block, j) for
+    # j >= block and (i, block) for i <= block. Rows are copied once per block, not per pair.
+    later = F.when(F.col("reach") >= F.col("block"), F.sequence("block", "reach")).otherwise(F.array().cast("array<int>"))
+    targets = F.concat(
+        F.transform(later, lambda j: F.struct(F.col("block").alias("bi"), j.alias("bj"), F.lit(0).alias("side"))),
         F.transform(
-            F.sequence(F.lit(0), F.col("block")),
+            F.sequence(F.lit(0), F.least("block", "reach")),
             lambda i: F.struct(i.alias("bi"), F.col("block").alias("bj"), F.lit(1).alias("side")),
         ),
     )
@@ -89,25 +130,28 @@ def pair_counts(day_weights: DataFrame, min_count: int, block_size: int = BLOCK_
     pairs = spread.groupBy("bi", "bj").applyInPandas(per_block_pair, _PAIR_SCHEMA)
     a = names.select(F.col("idx").alias("idx_a"), F.col("product").alias("product_a"))
     b = names.select(F.col("idx").alias("idx_b"), F.col("product").alias("product_b"))
-    return pairs.join(a, "idx_a").join(b, "idx_b").select("product_a", "product_b", "count")
+    named = pairs.join(a, "idx_a").join(b, "idx_b")
+    # Blocks follow norms; a pair is named in name order.
+    return named.select(
+        F.least("product_a", "product_b").alias("product_a"), F.greatest("product_a", "product_b").alias("product_b"), "count"
+    )
 
 
 def _top(pairs: DataFrame, k: int) -> DataFrame:
-    return pairs.orderBy(F.desc("co_occurrence_days"), "product_a", "product_b").limit(k)
+    named = pairs.withColumnRenamed("count", "co_occurrence_days")
+    return named.orderBy(F.desc("co_occurrence_days"), "product_a", "product_b").limit(k)
 
 
 def cross_sell_pairs(clean: DataFrame, min_count: int = 10, k: int = 20) -> DataFrame:
     """Top product pairs by same-day line pairs (sum over days of lines_a * lines_b)."""
     weights = day_products(clean).withColumnRenamed("lines", "w")
-    pairs = pair_counts(weights, min_count).withColumnRenamed("count", "co_occurrence_days")
-    return _top(pairs, k)
+    return _top(best_pairs(weights, min_count, k), k)
 
 
 def cross_sell_pairs_distinct_days(clean: DataFrame, min_count: int = 10, k: int = 20) -> DataFrame:
     """Top product pairs by the number of days on which both sold."""
     weights = day_products(clean).select("sale_date", "product", F.lit(1).cast("long").alias("w"))
-    pairs = pair_counts(weights, min_count).withColumnRenamed("count", "co_occurrence_days")
-    return _top(pairs, k)
+    return _top(best_pairs(weights, min_count, k), k)
 
 
 def cross_sell_lift(clean: DataFrame, min_days: int = 10) -> DataFrame:
@@ -115,7 +159,9 @@ def cross_sell_lift(clean: DataFrame, min_days: int = 10) -> DataFrame:
     dp = day_products(clean)
     days_per_product = dp.groupBy("product").agg(F.count(F.lit(1)).alias("days"))
     total_days = dp.agg(F.count_distinct("sale_date")).scalar()
-    weights = dp.select("sale_date", "product", F.lit(1).cast("long").alias("w"))
+    # A product sold on fewer days can't share `min_days` with another.
+    often = days_per_product.filter(F.col("days") >= min_days).select("product")
+    weights = dp.join(often, "product").select("sale_date", "product", F.lit(1).cast("long").alias("w"))
     both = pair_counts(weights, min_days).withColumnRenamed("count", "days_both")
     a = days_per_product.select(F.col("product").alias("product_a"), F.col("days").alias("days_a"))
     b = days_per_product.select(F.col("product").alias("product_b"), F.col("days").alias("days_b"))
