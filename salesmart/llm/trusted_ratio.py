@@ -87,7 +87,7 @@ def text_counts(text: str) -> tuple[int, ...]:
     return len(words), inside, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), repeated
 
 
-ADDED = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, log_ratio double, kept boolean"
+ADDED = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean, log_ratio double"
 
 
 def judged(docs: DataFrame, labels: DataFrame, carry: list[str] | None = None, least: float = -0.8) -> DataFrame:
@@ -110,8 +110,8 @@ def judged(docs: DataFrame, labels: DataFrame, carry: list[str] | None = None, l
                 data, counts = utf8(text), text_counts(text)
                 failed = counts[0] < 20 or 100 * counts[4] > 30 * counts[0]
                 ratio = float(ratios[buckets(data)].mean()) if len(data) > 3 else 0.0
-                rows.append((*counts, failed, ratio, not failed and ratio >= least))
-            added = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 5 + [pa.bool_(), pa.float64(), pa.bool_()])]
+                rows.append((*counts, failed, not failed and ratio >= least, ratio))
+            added = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 5 + [pa.bool_(), pa.bool_(), pa.float64()])]
             if rows:
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in carry), *added], schema.names)
 
