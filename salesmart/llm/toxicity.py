@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from salesmart.llm.scratch import saved
 from salesmart.llm.words import distinct, mix, utf8
@@ -105,8 +104,8 @@ def _fit(rows: list[tuple[np.ndarray, np.ndarray, int]], epochs: int = 20, rate:
 def trained(docs: DataFrame, labels: DataFrame, per_class: int = 4000) -> Model:
     """Fit on whole texts of `docs` (doc_id, text) that `labels` (doc_id, toxic) marks 0 or 1.
 
-    At most `per_class` documents of each class are used, chosen by a hash of their id; the
-    bias is then set for the classes' true shares. A document marked both ways
+    About `per_class` documents of each class are used, chosen by a hash of their id (all of a
+    class with no more); the bias is then set for the classes' true shares. A document marked both ways
     counts as toxic. With one class only, every text gets that class's
     probability; without labels it is 0.
     """
@@ -115,10 +114,10 @@ def trained(docs: DataFrame, labels: DataFrame, per_class: int = 4000) -> Model:
     total = dict(known.groupBy("toxic").count().collect())
     if len(total) < 2:
         return Model(np.zeros(1 << BITS), 500.0 if 1 in total else -500.0)
-    rank = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = known.withColumn("rank", rank).where(F.col("rank") <= per_class).select(F.col("doc_id").alias("_id"), "toxic")
+    share = F.when(F.col("toxic") == 1, per_class / total[1]).otherwise(per_class / total[0])
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)).select(F.col("doc_id").alias("_id"), "toxic")
     sample = saved(docs.select("doc_id", "text").join(F.broadcast(chosen), F.expr("doc_id = _id")).select("text", "toxic").repartition(64))
-    drawn = {k: min(n, per_class) for k, n in total.items()}
+    drawn = {0: 1, 1: 1} | dict(chosen.groupBy("toxic").count().collect())
     ratios = _ratios(sample, drawn[1], drawn[0])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
