@@ -36,7 +36,7 @@ def _abc(revenue_per_product: DataFrame, within: tuple[str, ...], share_name: st
     return ranked.select(
         *within,
         "product",
-        *([] if within else ["category"]),
+        *(["category"] if "category" not in within else []),
         "revenue",
         percent(F.col("revenue"), F.col("_grand"), 2).cast(SHARE).alias(share_name),
         cumulative.alias("cumulative_pct"),
@@ -61,6 +61,32 @@ def abc_by_category(clean: DataFrame) -> DataFrame:
     )
 
 
+def category_abc_drift(clean: DataFrame) -> DataFrame:
+    """Products whose ABC class differs from that of the calendar quarter before."""
+    quarters = clean.withColumns({"sale_year": sale_year(F.col("ts")), "quarter_num": F.quarter("ts")})
+    per = per_product(quarters, "sale_year", "quarter_num", revenue=money_sum("total"))
+    classes = _abc(per, ("sale_year", "quarter_num"), "pct_of_quarter")
+    number = (F.col("sale_year") * 4 + F.col("quarter_num")).alias("number")
+    # One row per quarter in which the product sold.
+    before = F.lag(F.struct(number, "abc_class", "revenue")).over(Window.partitionBy("product").orderBy("sale_year", "quarter_num"))
+    moved = (F.col("before.number") == number - 1) & (F.col("before.abc_class") != F.col("abc_class"))
+    return (
+        classes.withColumn("before", before)
+        .filter(moved)
+        .select(
+            "product",
+            "sale_year",
+            "quarter_num",
+            "category",
+            F.col("before.abc_class").alias("prev_class"),
+            "abc_class",
+            F.col("before.revenue").alias("prev_revenue"),
+            "revenue",
+        )
+        .orderBy("product", "sale_year", "quarter_num")
+    )
+
+
 def abc_matrix(clean: DataFrame) -> DataFrame:
     """Product count and revenue per category and ABC class."""
     return (
@@ -201,6 +227,21 @@ def _abc_sql(partition: str, share_name: str, first_cols: str) -> str:
 ABC_CLASSES_SQL = _abc_sql("", "pct_of_total", "product, category")
 ABC_BY_CATEGORY_SQL = _abc_sql("category", "pct_of_category", "category, product")
 
+CATEGORY_ABC_DRIFT_SQL = f"""
+    WITH p AS (
+        SELECT product, dim_category AS category, CAST(year(ts) AS INTEGER) AS sale_year, CAST(quarter(ts) AS INTEGER) AS quarter_num,
+            CAST(sum(total) AS DECIMAL(38,2)) AS revenue FROM {_STAR} GROUP BY ALL
+    ), r AS (
+        SELECT *, sum(revenue) OVER (PARTITION BY sale_year, quarter_num ORDER BY revenue DESC, product
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running,
+            sum(revenue) OVER (PARTITION BY sale_year, quarter_num) AS grand FROM p
+    ), s AS (SELECT *, {sql_percent("running", "grand", 2)} AS cumulative FROM r),
+    c AS (SELECT *, CASE WHEN cumulative <= 80 THEN 'A' WHEN cumulative <= 95 THEN 'B' ELSE 'C' END AS abc_class FROM s)
+    SELECT n.product, n.sale_year, n.quarter_num, n.category, o.abc_class AS prev_class, n.abc_class, o.revenue AS prev_revenue, n.revenue
+    FROM c n JOIN c o ON n.product = o.product AND n.sale_year * 4 + n.quarter_num = o.sale_year * 4 + o.quarter_num + 1
+    WHERE n.abc_class <> o.abc_class
+"""
+
 ABC_MATRIX_SQL = f"""
     SELECT category, abc_class, count(*) AS products, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue
     FROM ({ABC_CLASSES_SQL}) GROUP BY category, abc_class

@@ -1,18 +1,20 @@
-"""Lines that tills sent again: sales to win back, and how long resends take.
+"""Sales to win back from lines that cleaning drops, and how long resends take.
 
 Cleaning judges a sale by the first line of its id. If that line is bad, a later
-valid copy is lost with it; `recovered_sales` finds those. Both jobs
+valid copy is lost with it; `recovered_sales` finds those, and `repaired_sales` those
+where the bad line itself tells what was sold. All jobs
 reduce the feed per id with partial aggregates, so an id sent again
 millions of times reaches each shuffle as one row per task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.money import MONEY, ratio
 from ..functions.ordering import sequence
-from ..functions.parsing import parse_timestamp
+from ..functions.parsing import parse_money, parse_quantity, parse_timestamp
 from .cleaning import TYPED_LINES_SQL, judged_lines
 
 PERCENTILES = (50, 90, 99)
@@ -70,6 +72,61 @@ def resend_delay_profile(raw: DataFrame) -> DataFrame:
     return both.select("till_day", "resent_ids", "resends", *(f"p{p}_seconds" for p in PERCENTILES), "max_seconds").orderBy("till_day")
 
 
+# Sales repaired from the line itself ----------------------------------------------------------
+
+_OTHER_NUMBER = r"^(S/ *)?(-?[0-9]+([.,][0-9]+)?)\z"
+_OTHER_TIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
+REPAIRABLE = ("bad_ts", "bad_quantity", "missing_amount")
+
+
+def _plain(text: Column) -> Column:
+    """The number in text with a currency mark or a decimal comma, written plainly."""
+    return F.translate(F.regexp_extract(text, _OTHER_NUMBER, 2), ",", ".")
+
+
+def _plain_time(text: Column) -> Column:
+    """d/M/yyyy H:mm as yyyy-MM-dd HH:mm:ss."""
+    part = [F.regexp_extract(text, _OTHER_TIME, i) for i in range(1, 6)]
+    day, month, hour = (F.lpad(part[i], 2, "0") for i in (0, 1, 3))
+    written = F.concat(part[2], F.lit("-"), month, F.lit("-"), day, F.lit(" "), hour, F.lit(":"), part[4], F.lit(":00"))
+    return F.when(text.rlike(_OTHER_TIME), written)
+
+
+def repaired_sales(raw: DataFrame) -> DataFrame:
+    """Per sale id lost to an oddly written or missing field: its first line, with what the line itself tells.
+
+    Numbers may have a currency mark and a decimal comma, times another layout; one missing
+    amount follows from the other two. Ids with a valid later copy are left to `recovered_sales`.
+    """
+    kept = ("ts", "unit_price", "quantity", "total", "product", "category", "supplier_id")
+    written = F.struct(*(F.col(c).alias(c) for c in kept)).alias("written")
+    judged = judged_lines(raw.filter(F.col("sale_id").isNotNull()).withColumn("written", written))
+    per_id = judged.groupBy("sale_id").agg(
+        F.min(F.struct("feed_seq", "reason", "written")).alias("first"), F.count_if(F.col("reason").isNull()).alias("valid")
+    )
+    lost = per_id.filter(F.col("first.reason").isin(*REPAIRABLE) & (F.col("valid") == 0))
+    lines = lost.select("sale_id", "first.feed_seq", "first.written.*")
+    read = {"ts": (parse_timestamp, _plain_time), "unit_price": (parse_money, _plain), "quantity": (parse_quantity, _plain), "total": (parse_money, _plain)}
+    typed = lines.withColumns({f"_{c}": parse(F.col(c)) for c, (parse, _) in read.items()})
+    typed = typed.withColumns({f"_{c}2": F.coalesce(f"_{c}", parse(other(F.col(c)))) for c, (parse, other) in read.items()})
+    price, quantity, total = (F.col(c) for c in ("_unit_price2", "_quantity2", "_total2"))
+    whole = F.try_mod(total, price) == 0
+    typed = typed.withColumns(
+        {
+            "_unit_price3": F.coalesce(price, ratio(total, quantity, 2).cast(MONEY)),
+            "_quantity3": F.coalesce(quantity, F.when(whole, ratio(total, price, 0)).try_cast("int")),
+            "_total3": F.coalesce(total, (price * quantity).try_cast(MONEY)),
+            "_ts3": F.col("_ts2"),
+        }
+    )
+    repaired = F.concat_ws(",", *(F.when(F.col(f"_{c}").isNull(), F.lit(c)) for c in read))
+    out = typed.select(
+        "sale_id", repaired.alias("repaired"), "feed_seq", F.col("_ts3").alias("ts"), "product", "category",
+        F.col("_unit_price3").alias("unit_price"), F.col("_quantity3").alias("quantity"), F.col("_total3").alias("total"), "supplier_id",
+    )
+    return out.dropna(subset=["ts", "unit_price", "quantity", "total"]).filter("total > 0")
+
+
 # The same results as DuckDB SQL over pos_lines; the tests compare them.
 
 RECOVERED_SALES_SQL = f"""

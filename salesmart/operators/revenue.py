@@ -149,6 +149,34 @@ def revenue_milestones(clean: DataFrame, marks: tuple[int, ...] = (25, 50, 75, 1
     )
 
 
+def revenue_restatements(received: DataFrame) -> DataFrame:
+    """Each date after a sale day on which more of its lines arrived, and what that did to the day's revenue.
+
+    `received` holds clean lines with their received_at.
+    """
+    arrived = received.groupBy("sale_date", F.to_date("received_at").alias("received_date")).agg(
+        F.count(F.lit(1)).alias("late_lines"), money_sum("total").alias("late")
+    )
+    # One row per sale day and date of arrival.
+    so_far = Window.partitionBy("sale_date").orderBy("received_date").rowsBetween(Window.unboundedPreceding, 0)
+    after = F.sum("late").over(so_far).cast("decimal(38,2)")
+    before = (F.col("revenue_after") - F.col("late")).cast("decimal(38,2)")
+    return (
+        arrived.withColumn("revenue_after", after)
+        .withColumn("revenue_before", before)
+        .filter("received_date > sale_date")
+        .select(
+            "sale_date",
+            "received_date",
+            "late_lines",
+            "revenue_before",
+            "revenue_after",
+            percent(F.col("late"), F.col("revenue_before"), 2).cast("decimal(20,2)").alias("change_pct"),
+        )
+        .orderBy("sale_date", "received_date")
+    )
+
+
 def monthly_kpis(clean: DataFrame) -> DataFrame:
     """Per calendar year and month: lines, revenue, average ticket, units, days, products."""
     return (
@@ -257,6 +285,22 @@ REVENUE_MILESTONES_SQL = f"""
     WHERE {sql_percent("cum", "grand", 0)} IN (25, 50, 75, 100) OR sale_date = first_date
 """
 
+REVENUE_RESTATEMENTS_SQL = f"""
+    WITH lines AS (
+        SELECT c.sale_date, CAST(p.received_at AS DATE) AS received_date, c.total
+        FROM {_CLEAN} c JOIN pos_lines p USING (feed_seq)
+    ), late AS (SELECT sale_date, received_date, count(*) AS late_lines FROM lines WHERE received_date > sale_date GROUP BY ALL),
+    r AS (
+        SELECT l.sale_date, l.received_date, l.late_lines,
+            coalesce(sum(x.total) FILTER (WHERE x.received_date < l.received_date), 0) AS before, sum(x.total) AS after
+        FROM late l JOIN lines x ON x.sale_date = l.sale_date AND x.received_date <= l.received_date GROUP BY ALL
+    )
+    SELECT sale_date, received_date, late_lines, CAST(before AS DECIMAL(38,2)) AS revenue_before,
+        CAST(after AS DECIMAL(38,2)) AS revenue_after,
+        CAST({sql_percent("after - before", "before", 2)} AS DECIMAL(20,2)) AS change_pct
+    FROM r
+"""
+
 MONTHLY_KPIS_SQL = f"""
     SELECT CAST(year(ts) AS INTEGER) AS sale_year, month_num, count(*) AS transactions,
         CAST(sum(total) AS DECIMAL(38,2)) AS revenue,

@@ -19,6 +19,7 @@ from ..operators import (
     categories,
     cleaning,
     conform,
+    demo,
     forecast,
     products,
     resends,
@@ -60,6 +61,15 @@ def resend_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return resends.resend_delay_profile(read_pos_lines(spark, data_dir))
 
 
+def repaired_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return resends.repaired_sales(read_pos_lines(spark, data_dir))
+
+
+def demo_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As many made-up sales as the feed has lines."""
+    return demo.demo_sales(read_product_list(spark, data_dir), read_pos_lines(spark, data_dir).count())
+
+
 # Star schema --------------------------------------------------------------------
 
 
@@ -146,6 +156,10 @@ def revenue_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_milestones(_clean(spark, data_dir))
 
 
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.revenue_restatements(_clean(spark, data_dir, ("received_at",)))
+
+
 def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.monthly_kpis(_clean(spark, data_dir))
 
@@ -161,6 +175,10 @@ def abc_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.abc_by_category(_clean(spark, data_dir))
 
 
+def category_abc_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.category_abc_drift(_clean(spark, data_dir))
+
+
 def abc_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.abc_matrix(_clean(spark, data_dir))
 

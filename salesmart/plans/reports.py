@@ -6,8 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import basket, categories, products, revenue, suppliers, traffic
-from ..operators.summary import product_hours
+from ..operators import basket, categories, products, revenue, summary, suppliers, traffic
 from ..sources.storage import new_run_dir, register_table, write_table
 from .refresh import publish_from_feed
 
@@ -38,7 +37,7 @@ def store_reports(tables: dict[str, DataFrame], folder: str, at_once: int = 4) -
     reports. `at_once` reports run side by side, since each is too small to fill a cluster.
     """
     spark = tables["fact_sales"].sparkSession
-    write_table(product_hours(tables["fact_sales"], tables["dim_product"]), f"{folder}/product_hours")
+    write_table(summary.product_hours(tables["fact_sales"], tables["dim_product"]), f"{folder}/product_hours")
     sales = spark.read.parquet(f"{folder}/product_hours")
     providers = tables["dim_supplier"].withColumnRenamed("supplier", "name")
 
@@ -51,6 +50,14 @@ def store_reports(tables: dict[str, DataFrame], folder: str, at_once: int = 4) -
         return dict(zip(REPORTS, pool.map(store, REPORTS)))
 
 
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star and, as the table sales_cube, its totals for every combination of dashboard filters."""
+    _, tables = publish_from_feed(spark, data_dir)
+    path = f"{new_run_dir(spark, 'reports', data_dir)}/sales_cube"
+    write_table(summary.sales_cube(*tables.values()), path)
+    return register_table(spark, "sales_cube", path)
+
+
 def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star, store all reports on it, and count each one's rows as read back by name."""
     _, tables = publish_from_feed(spark, data_dir)

@@ -44,3 +44,20 @@ def feed(spark, lines):
 def providers(spark):
     rows = [(1, "Té Andino S.A.", "Cusco", None), (2, "Granos, \"Sur\"", None, "054-1"), (4, "Idle", "Lima", None)]
     return spark.createDataFrame(rows, PROVIDERS)
+
+# Lines that cleaning drops, though most of them tell what was sold.
+LINES_TO_REPAIR = [
+    (1, 1, "24/5/2024 7:40", "tea", "drinks", "2.50", "2", "5.00", 1),
+    (2, 2, "2024-05-24 07:40:00", "tea", "drinks", "S/ 2,50", "2", "S/5", 1),
+    (3, 3, "2024-05-24 07:40:00", "tea", "drinks", "2.50", "two", "5.00", 1),
+    (4, 4, "2024-05-24 07:40:00", "tea", "drinks", None, "3", "5.00", 1),
+    (5, 5, "2024-05-24 07:40:00", "tea", "drinks", "2.50", "2", "n/a", 1),
+    (6, 6, "31/2/2024 7:40", "tea", "drinks", "2.50", "2", "5.00", 1),  # no such day
+    (7, 7, "2024-05-24 07:40:00", "tea", "drinks", "3.00", "", "5.00", 1),  # not a whole quantity
+    (8, 8, "2024-05-24 07:40:00", "tea", "drinks", "-", "0", "5.00", 1),  # nothing to divide by
+    (9, 9, "2024-05-24 07:40:00", "tea", "drinks", "-", "", "5.00", 1),  # two amounts missing
+    (10, 10, "2024-05-24 07:40:00", "tea", "drinks", "2.50", "2", "-5.00", 1),  # readable, but not positive
+    (11, 11, "soon", "tea", "drinks", "2.50", "2", "5.00", 1),
+    (12, 11, "2024-05-24 07:40:00", "tea", "drinks", "2.50", "2", "5.00", 1),  # a valid copy came later
+    (13, 12, "2024-05-24 07:40:00", "tea", "drinks", "S/ 2,50", "2", "-5.00", 1),
+]

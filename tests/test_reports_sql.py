@@ -46,6 +46,8 @@ CASES = {
     "daily_rolling": revenue.DAILY_ROLLING_SQL,
     "best_worst_days": revenue.BEST_WORST_DAYS_SQL,
     "revenue_milestones": revenue.REVENUE_MILESTONES_SQL,
+    "revenue_restatements": revenue.REVENUE_RESTATEMENTS_SQL,
+    "category_abc_drift": products.CATEGORY_ABC_DRIFT_SQL,
     "monthly_kpis": revenue.MONTHLY_KPIS_SQL,
     "abc_classes": products.ABC_CLASSES_SQL,
     "abc_by_category": products.ABC_BY_CATEGORY_SQL,

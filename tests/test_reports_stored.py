@@ -4,7 +4,8 @@ import pytest
 
 from salesmart.operators import basket, categories, products, revenue, suppliers, traffic
 from salesmart.plans.refresh import publish_from_feed
-from salesmart.plans.reports import REPORTS, report_suite, store_reports
+from salesmart.operators.summary import SALES_CUBE_SQL
+from salesmart.plans.reports import REPORTS, report_suite, sales_cube, store_reports
 from salesmart.sources.storage import new_run_dir
 
 from .compare import assert_same, duck
@@ -26,6 +27,10 @@ def test_every_stored_report_equals_its_statement(spark, request, source):
         assert stored.count() == rows
 
 
+def test_cube_equals_its_statement(spark, odd_dir):
+    assert_same(sales_cube(spark, odd_dir), duck(odd_dir), SALES_CUBE_SQL)
+
+
 def test_reports_without_sales(spark, odd_dir):
     _, tables = publish_from_feed(spark, odd_dir)
     tables["fact_sales"] = tables["fact_sales"].limit(0)
