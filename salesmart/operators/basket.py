@@ -18,11 +18,15 @@ counts; the smallest of them is a threshold that no better pair can miss.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.calendar import WEEKDAYS, weekday_order
 from ..functions.measures import line_count
 from ..functions.ordering import sequence
 from ..sources.storage import ensure_checkpoint_dir
@@ -154,6 +158,31 @@ def cross_sell_pairs_distinct_days(clean: DataFrame, min_count: int = 10, k: int
     return _top(best_pairs(weights, min_count, k), k)
 
 
+def pairs_by_weekday(clean: DataFrame, min_count: int = 10, k: int = 20) -> DataFrame:
+    """Top product pairs of each weekday by same-day line pairs, and the days on which both sold.
+
+    Each weekday has its own search, so each skips blocks by its own threshold.
+    """
+    days = day_products(clean).withColumn("weekday_name", F.date_format("sale_date", "EEEE"))
+
+    def of(weekday: str) -> DataFrame:
+        weights = days.filter(F.col("weekday_name") == weekday).select("sale_date", "product", F.col("lines").alias("w"))
+        return _top(best_pairs(weights, min_count, k), k).withColumn("weekday_name", F.lit(weekday))
+
+    with ThreadPoolExecutor(len(WEEKDAYS)) as pool:
+        best = reduce(DataFrame.unionByName, pool.map(of, WEEKDAYS))
+    best = best.withColumnRenamed("co_occurrence_days", "line_pairs")
+    a = days.select("weekday_name", "sale_date", F.col("product").alias("product_a"))
+    b = days.select("weekday_name", "sale_date", F.col("product").alias("product_b"))
+    both = best.join(a, ["weekday_name", "product_a"]).join(b, ["weekday_name", "sale_date", "product_b"])
+    return (
+        both.groupBy("weekday_name", "product_a", "product_b", "line_pairs")
+        .agg(F.count(F.lit(1)).alias("days_both"))
+        .select("weekday_name", "product_a", "product_b", "line_pairs", "days_both")
+        .orderBy(weekday_order(F.col("weekday_name")), F.desc("line_pairs"), "product_a", "product_b")
+    )
+
+
 def cross_sell_lift(clean: DataFrame, min_days: int = 10) -> DataFrame:
     """Pairs sold together on at least `min_days` days, with support, confidence and lift."""
     dp = day_products(clean)
@@ -206,6 +235,15 @@ CROSS_SELL_PAIRS_DISTINCT_DAYS_SQL = f"""
     ORDER BY co_occurrence_days DESC, product_a, product_b LIMIT 20
 """
 
+PAIRS_BY_WEEKDAY_SQL = f"""
+    SELECT * FROM (SELECT dayname(a.sale_date) AS weekday_name, a.product AS product_a, b.product AS product_b,
+        CAST(sum(a.lines * b.lines) AS BIGINT) AS line_pairs, count(*) AS days_both
+    FROM ({_DAY_PRODUCTS_SQL}) a JOIN ({_DAY_PRODUCTS_SQL}) b
+      ON a.sale_date = b.sale_date AND a.product < b.product
+    GROUP BY ALL HAVING sum(a.lines * b.lines) >= 10)
+    QUALIFY row_number() OVER (PARTITION BY weekday_name ORDER BY line_pairs DESC, product_a, product_b) <= 20
+"""
+
 CROSS_SELL_LIFT_SQL = f"""
     WITH dp AS ({_DAY_PRODUCTS_SQL}),
     per AS (SELECT product, count(*) AS days FROM dp GROUP BY product),

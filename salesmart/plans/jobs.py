@@ -292,6 +292,10 @@ def cross_sell_pairs_distinct_days(spark: SparkSession, data_dir: str) -> DataFr
     return basket.cross_sell_pairs_distinct_days(_clean(spark, data_dir))
 
 
+def basket_pairs_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basket.pairs_by_weekday(_clean(spark, data_dir))
+
+
 def cross_sell_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return basket.cross_sell_lift(_clean(spark, data_dir))
 

@@ -75,6 +75,7 @@ CASES = {
     "unknown_suppliers": suppliers.UNKNOWN_SUPPLIERS_SQL,
     "cross_sell_pairs": basket.CROSS_SELL_PAIRS_SQL,
     "cross_sell_pairs_distinct_days": basket.CROSS_SELL_PAIRS_DISTINCT_DAYS_SQL,
+    "basket_pairs_by_weekday": basket.PAIRS_BY_WEEKDAY_SQL,
     "cross_sell_lift": basket.CROSS_SELL_LIFT_SQL,
     "sales_audit": audit.SALES_AUDIT_SQL,
     "star_audit": audit.STAR_AUDIT_SQL,
