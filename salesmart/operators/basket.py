@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 from ..functions.calendar import WEEKDAYS, weekday_order
 from ..functions.measures import line_count
 from ..functions.ordering import sequence
-from ..sources.storage import ensure_checkpoint_dir
 from .star import STAR_LINES_SQL
 
 BLOCK_SIZE = 256
