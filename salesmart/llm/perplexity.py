@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.llm.scratch import saved
+from salesmart.llm.selection import chosen_texts
 from salesmart.llm.shards import dealt
 from salesmart.llm.words import distinct
 
@@ -133,7 +134,8 @@ def log_probabilities(grams: np.ndarray, names: np.ndarray, p: np.ndarray, backo
 
 def with_log_loss(docs: DataFrame, model: DataFrame, carry: list[str]) -> DataFrame:
     """Columns `carry` of every row, with n_scored (characters) and log_loss (mean, null without text)."""
-    shards = dealt(docs)
+    # the number of look-ups follows the number of shards, so only size decides it
+    shards = dealt(docs, least=1)
     wanted = shards.groupBy("shard").applyInArrow(_wanted, "shard int, name long")
     found = wanted.join(model, "name").select("shard", "name", F.col("p").cast("float"), F.col("backoff").cast("float"))
     schema = T.StructType([*(docs.schema[c] for c in carry), *T._parse_datatype_string("n_scored long, log_loss double").fields])
@@ -177,25 +179,29 @@ def judged(
     (default: all; n_scored, log_loss, perplexity and kept are replaced).
     """
     added = ("n_scored", "log_loss", "perplexity", "kept")
-    docs = docs.drop(*added)
-    carry = docs.columns if carry is None else carry
+    carry = [c for c in (docs.columns if carry is None else carry) if c not in added]
+    # columns that are only carried along get plain numbers, so that no name can clash
+    own = {"doc_id": "doc_id", "lang": "lang", "text": "text"}
+    names = own | {c: f"carried_{i}" for i, c in enumerate(carry) if c not in own}
+    docs = docs.select(*(F.col(f"`{c}`").alias(name) for c, name in names.items()))
     trusted = labels.where("quality = 1 and toxic = 0 and doc_id is not null").select("doc_id").distinct()
-    trusted = saved(trusted.withColumnRenamed("doc_id", "_trusted"))
-    part = F.expr("pmod(xxhash64(_trusted, 1), 4)")
-    model = kneser_ney(docs.join(trusted.where(part != 0), F.expr("doc_id = _trusted"), "left_semi"))
-    scored = saved(with_log_loss(docs, model, carry))
-    losses = scored.join(trusted.where(part == 0), F.expr("doc_id = _trusted"), "left_semi").where("n_scored > 0")
+    trusted = saved(trusted.withColumnRenamed("doc_id", "trusted"))
+    part = F.expr("pmod(xxhash64(trusted, 1), 4)")
+    model = kneser_ney(chosen_texts(docs, trusted.where(part != 0)))
+    scored = saved(with_log_loss(docs, model, [name for c, name in names.items() if c != "text" or c in carry]))
+    losses = scored.select("doc_id", "lang", "n_scored", "log_loss").where("n_scored > 0")
+    losses = losses.join(trusted.where(part == 0), F.expr("doc_id = trusted"), "left_semi")
     points = F.percentile_approx("log_loss", [0.5, quantile], 1000)
-    ranges = F.broadcast(losses.where("lang is not null").groupBy(F.col("lang").alias("_lang")).agg(points.alias("own"), F.count("*").alias("_n")))
+    ranges = F.broadcast(losses.where("lang is not null").groupBy(F.col("lang").alias("of")).agg(points.alias("own"), F.count("*").alias("n")))
     overall = losses.agg(points.alias("overall"))
     median, room = F.coalesce("own", "overall")[0], F.greatest(F.lit(1.0), F.sqrt(1000 / F.col("n_scored"))) * slack
-    q = F.when(F.col("_n") >= least, F.col("own")).otherwise(F.col("overall"))
+    q = F.when(F.col("n") >= least, F.col("own")).otherwise(F.col("overall"))
     inside = F.col("log_loss") - median <= room * (q[1] - q[0])
     return (
-        scored.join(ranges, F.expr("lang = _lang"), "left")
+        scored.join(ranges, F.expr("lang = of"), "left")
         .join(F.broadcast(overall))
         .select(
-            *carry,
+            *(F.col(names[c]).alias(c) for c in carry),
             "n_scored",
             "log_loss",
             F.exp("log_loss").alias("perplexity"),

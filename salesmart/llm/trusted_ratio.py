@@ -12,12 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.llm.scratch import saved
+from salesmart.llm.selection import chosen_texts
 from salesmart.llm.words import distinct, utf8, windows, word_hashes
 
 BUCKETS = 1 << 16
@@ -35,17 +35,23 @@ def buckets(data: bytes) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    raw, trusted = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+    total = np.zeros(BUCKETS, np.int64)
     for batch in batches:
-        texts, trust = batch.column("text"), batch.column("trusted")
-        for own, total in ((trust, trusted), (pc.invert(trust), raw)):
-            found = [buckets(utf8(text.as_py())) for text in texts.filter(own)]
-            for i in range(0, len(found), 100):
-                total += np.bincount(np.concatenate(found[i : i + 100]), minlength=BUCKETS)
-    raw += trusted
-    used = np.flatnonzero(raw)
-    columns = [pa.array(used.astype(np.int32)), pa.array(raw[used]), pa.array(trusted[used])]
-    yield pa.RecordBatch.from_arrays(columns, ["bucket", "raw", "trusted"])
+        found = [buckets(utf8(text.as_py())) for text in batch.column("text")]
+        for i in range(0, len(found), 100):
+            total += np.bincount(np.concatenate(found[i : i + 100]), minlength=BUCKETS)
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["bucket", "n"])
+
+
+def bucket_counts(texts: DataFrame) -> np.ndarray:
+    """How many runs of four bytes in column text fall into each bucket."""
+    counts = texts.select("text").mapInArrow(_count, "bucket int, n long").groupBy("bucket").agg(F.sum("n"))
+    rows = counts.toPandas().to_numpy()  # at most BUCKETS rows
+    total = np.zeros(BUCKETS)
+    if len(rows):
+        total[rows[:, 0]] = rows[:, 1]
+    return total
 
 
 def log_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
@@ -54,18 +60,12 @@ def log_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     Counts cover every row of `docs`. Trusted are all those labelled quality 1 and
     toxic 0, so that rare languages keep their share of trusted text.
     """
-    ids = labels.where("quality = 1 and toxic = 0 and doc_id is not null").select(F.col("doc_id").alias("_id")).distinct()
-    ids = saved(ids.withColumn("trusted", F.lit(True)))
-    marked = docs.select("doc_id", "text").join(ids, F.expr("doc_id = _id"), "left")
-    counts = marked.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")).mapInArrow(_count, "bucket int, raw long, trusted long")
-    rows = counts.groupBy("bucket").agg(F.sum("raw"), F.sum("trusted")).toPandas().to_numpy()  # at most BUCKETS rows
-    raw, trusted = np.full(BUCKETS, 0.5), np.zeros(BUCKETS)
-    if len(rows):
-        raw[rows[:, 0]] += rows[:, 1]
-        trusted[rows[:, 0]] = rows[:, 2]
-    share = raw / raw.sum()
+    ids = saved(labels.where("quality = 1 and toxic = 0 and doc_id is not null").select("doc_id").distinct())
+    trusted = bucket_counts(chosen_texts(docs, ids))
     if not trusted.any():
         return np.zeros(BUCKETS)
+    raw = bucket_counts(docs) + 0.5
+    share = raw / raw.sum()
     return np.log((trusted + PRIOR * share) / (trusted.sum() + PRIOR) / share)
 
 
