@@ -11,7 +11,8 @@ that agree by chance, then on their full shingle sets.
 
 Equal sets are folded into one node before any comparison, and a band's members
 meet one pivot each instead of one another, then further pivots while they are in
-different groups. Only members still apart afterwards are compared pair by pair.
+different groups. Members still apart afterwards are compared only if they share one of their
+rarest shingles: sets that are 75 % alike must share one of the rarest quarter plus one.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ CHANCE = 0.16992
 ESTIMATE_SLACK = 0.19
 #: Times that members of a band still apart meet a new pivot before they meet one another.
 PIVOT_TURNS = 2
+#: Counters that tell rare shingles from frequent ones.
+COUNTERS = 1 << 18
 
 _SALT = mix(np.arange(1, BUCKETS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
@@ -120,6 +123,69 @@ def _confirm(percent: int, size: int):
     return run
 
 
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
+    """About how many texts hold the shingles of each counter."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for text in batch.column("text"):
+                total += np.bincount(_counter(shingle_set(utf8(text.as_py()), size)), minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
+
+    rows = texts.select("text").mapInArrow(run, "counter long, n long").groupBy("counter").agg(F.sum("n")).toPandas().to_numpy()
+    total = np.zeros(COUNTERS, np.int64)  # as are the rows, one for each counter at most
+    if len(rows):
+        total[rows[:, 0]] = rows[:, 1]
+    return total
+
+
+def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest shingles of a set, one of which every set at least `percent` % similar shares.
+
+    Such a set shares percent % of these shingles or more, so it can't miss more than the others.
+    All sets must be ordered by the same counts; how exact these are doesn't matter.
+    """
+    needed = -(-len(shingles) * percent // 100)
+    return shingles[np.lexsort((shingles, counts[_counter(shingles)]))[: len(shingles) - needed + 1]]
+
+
+def _rare(percent: int, size: int, counts: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(utf8(text.as_py()), size) for text in batch.column("text")]
+            rare = [rarest(x, counts, percent).view(np.int64) for x in sets]
+            columns = [batch.column("node"), batch.column("root"), pa.array(map(len, sets), pa.int32()), pa.array(rare, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "root", "size", "rare"])
+
+    return run
+
+
+def _sharing_rare(apart: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
+    """Pairs (a, b) of nodes in different groups that share one of their rarest shingles."""
+    counts = _shingle_counts(texts, size)
+    found = texts.join(apart.select("node", "root").distinct(), "node").select("node", "root", "text")
+    found = found.mapInArrow(_rare(percent, size, counts), "node binary, root binary, size int, rare array<long>")
+    entries = saved(found.select("node", "root", "size", F.explode("rare").alias("shingle")))
+    # the largest group of a list is never compared with itself: one side of each pair lies outside it
+    largest = entries.groupBy("shingle", "root").agg(F.count("*").alias("n")).groupBy("shingle")
+    largest = largest.agg(F.max_by("root", "n").alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    shared = saved(entries.join(largest, "shingle"))
+    pairs = shared.where("root <> largest").alias("x").join(
+        shared.alias("y"),
+        F.expr(
+            "x.shingle = y.shingle and x.root <> y.root and (y.root = y.largest or x.node < y.node)"
+            f" and 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)"
+        ),
+    )
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = 5) -> DataFrame:
     """Group documents whose shingle sets are at least `percent` % similar.
 
@@ -179,15 +245,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = 5)
         met = met.select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
         links = saved(links.union(confirmed(met)))
         groups = connected_components(links)
-    apart = still_apart()
-    second = (
-        apart.alias("x")
-        .join(apart.alias("y"), F.expr("x.band = y.band and x.key = y.key and x.root < y.root"))
-        .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
-        .distinct()
-        .join(first, ["a", "b"], "left_anti")
-    )
-    groups = connected_components(links.union(confirmed(second)))
+    rest = confirmed(_sharing_rare(still_apart(), texts, percent, shingle_words))
+    groups = connected_components(links.union(rest))
     members_of = nodes.join(groups, "node", "left").select("node", "one", F.coalesce("root", "node").alias("root"))
     least = members_of.groupBy("root").agg(F.min("one").alias("first"))
     named = members_of.join(least, "root").select("node", "first")
