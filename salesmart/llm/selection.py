@@ -21,7 +21,7 @@ def chosen_texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
     Rows with a null doc_id are never chosen.
     """
     docs = docs.select("doc_id", "text")
-    ids = ids.select(F.col(ids.columns[0]).cast(docs.schema["doc_id"].dataType).alias("chosen")).where("chosen is not null")
+    ids = ids.select(F.col(ids.columns[0]).cast(docs.schema["doc_id"].dataType).alias("chosen")).where("chosen is not null").distinct()
     bitmaps = min(max(1, -(-ids.count() * BITS_PER_ID // BITMAP_BITS)), MOST_BITS // BITMAP_BITS)
 
     def place(column: str) -> F.Column:
@@ -34,4 +34,5 @@ def chosen_texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
     near = docs.withColumn("place", place("doc_id")).join(F.broadcast(bits), F.expr(f"place div {BITMAP_BITS} = bitmap"))
     byte = f"cast(conv(hex(substring(bits, cast(place % {BITMAP_BITS} div 8 + 1 as int), 1)), 16, 10) as bigint)"
     near = near.where(f"getbit({byte}, cast(place % 8 as int)) = 1")
-    return near.join(ids.hint("merge"), F.expr("doc_id = chosen"), "left_semi").select("text")
+    # a semi join would be moved below the filter, and all texts shuffled
+    return near.join(ids.hint("merge"), F.expr("doc_id = chosen")).select("text")
