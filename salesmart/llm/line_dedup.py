@@ -3,7 +3,8 @@
 Lines are split into one segment more than the edits allowed: two lines within
 that distance share at least one segment, nearly in place. Each distinct line
 lists its segments under its length; each longer or equal line looks up the few
-substrings that could match. Lines that meet are compared by a banded
+substrings that could match. Lines that meet must match once more in what is left of them,
+so that a segment shared by very many lines doesn't pair them all. Those that do are compared by a banded
 bit-parallel edit distance. Everything is DataFrame expressions.
 """
 
@@ -15,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.scratch import saved
+from salesmart.llm.scratch import only_result_stays, saved
 
 
 def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
@@ -26,17 +27,45 @@ def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
     return F.lit(i) * base + longer_before, base + F.when(F.lit(i) >= F.lit(parts) - extra, 1).otherwise(0)
 
 
-def _keys(edits: int, probes: bool) -> Column:
-    """Hashes of a line's own segments, or of the substrings that could equal one of a line no longer than it."""
-    n, found = F.length("line"), []
+def _matches(line: Column, edits: int, probes: bool) -> list[tuple[Column, Column, Column]]:
+    """Hash, start (from 0) and length of each of a line's own segments.
+
+    With `probes`: of each substring that could equal a segment of a line no longer than it.
+    """
+    n, found = F.length(line), []
     for delta in range(edits + 1 if probes else 1):
         for i in range(edits + 1):
             start, size = _segment(n - delta, i, edits)
             low, high = max(-i, delta - (edits - i)), min(i, delta + (edits - i))
             for move in range(low, high + 1) if probes else (0,):
-                part = F.substring(F.col("line"), (start + 1 + move).cast("int"), size.cast("int"))
-                found.append(F.xxhash64(part, n - delta, F.lit(i)))
-    return F.array(*found)
+                at, size = (start + move).cast("int"), size.cast("int")
+                found.append((F.xxhash64(F.substring(line, at + 1, size), n - delta, F.lit(i)), at, size))
+    return found
+
+
+def _keys(line: Column, edits: int, probes: bool) -> Column:
+    return F.array(*(key for key, _, _ in _matches(line, edits, probes)))
+
+
+def _closer(texts: DataFrame, found: DataFrame, edits: int, probes: bool) -> DataFrame:
+    """Keys for two matches instead of one: (id, parity, key).
+
+    `found` holds the keys (id, key) that lines of `texts` share with others. Without the part
+    that matches, two lines are still within `edits` edits, so what is left of them
+    must match in one of its own segments too.
+    """
+    line = F.col("line")
+    rests = F.array(
+        *(
+            F.struct(key.alias("key"), F.concat(F.substring(line, F.lit(1), at), F.substring(line, at + size + 1, F.length(line))).alias("rest"))
+            for key, at, size in _matches(line, edits, probes)
+        )
+    )
+    shared = F.filter(rests, lambda x: F.array_contains("shared", x["key"]))
+    both = F.transform(shared, lambda x: F.transform(_keys(x["rest"], edits, probes), lambda key: F.xxhash64(x["key"], key)))
+    # a line has a dozen keys at most
+    keys = found.groupBy("id").agg(F.collect_set("key").alias("shared"))
+    return texts.join(keys, "id").select("id", "parity", F.explode(F.array_distinct(F.flatten(both))).alias("key"))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -44,8 +73,8 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether texts a and b are within `edits` edits of each other.
+def within_edits(a: Column, b: Column, edits: int, allowed: Column | None = None) -> Column:
+    """Whether texts a and b are within `edits` edits of each other, or within `allowed` if that is less.
 
     Only the diagonals within `edits` of the main one are followed: for each
     character of b, one number holds their rises (up) and falls (down) as bits.
@@ -91,7 +120,7 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
         return F.aggregate(F.sequence(F.lit(0), n - 1), start, step, lambda s: s["distance"])
 
     chars = F.struct(F.split(a, "").alias("a"), F.split(b, "").alias("b"))
-    return F.when(F.abs(m - n) > edits, False).otherwise(_let(chars, column) <= edits)
+    return F.when(F.abs(m - n) > edits, False).otherwise(_let(chars, column) <= (edits if allowed is None else F.least(F.lit(edits), allowed)))
 
 
 def _cut(pair: Column, head: bool, block: int = 16) -> Column:
@@ -125,35 +154,34 @@ def _parity(line: str) -> Column:
     return F.aggregate(codes, F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), c)))
 
 
-def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 24) -> DataFrame:
+@only_result_stays
+def repeated_lines(docs: DataFrame, edits: int = 2, chars_per_edit: int = 12) -> DataFrame:
     """The lines to take out: (row_key, dropped), dropped being sorted line numbers from 0.
 
     row_key is xxhash64(doc_id, text); only texts that lose a line appear, and
     repeated rows share one answer. Lines without a word always stay. Of equal
     lines the one with the smallest (row_key, number) stays, whatever their
-    length. Of two different lines within `edits` edits the one with the smaller
-    hash stays, unless it must itself give way to a third; lines shorter than
-    `min_chars` characters are too short to be told apart that way and only
-    count as repeated when equal.
+    length. Of two different lines that are alike the one with the smaller
+    hash stays, unless it must itself give way to a third. Lines are alike within one edit for
+    every `chars_per_edit` characters of the shorter one, and `edits` at most: in a
+    line of a few characters any edit makes another word.
     """
     rows = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     lines = rows.where(F.col("line").rlike(r"\S")).withColumn("id", F.xxhash64("line"))
     # one row for each different line: copies add nothing to the search
-    different = saved(lines.where(F.length("line") >= max(min_chars, edits + 1)).select("id", "line").distinct())
+    different = saved(lines.where(F.length("line") >= max(chars_per_edit, 3 * edits + 3)).select("id", "line").distinct())
     listed, asked = (
-        different.select("id", _keys(edits, probes).alias("keys")).select("id", F.explode("keys").alias("key"))
-        for probes in (False, True)
+        different.select("id", F.explode(_keys(F.col("line"), edits, probes)).alias("key")) for probes in (False, True)
     )
     # only lines that share a key with another line, without pairing them yet
     asked = saved(asked.alias("x").join(listed.alias("y"), F.expr("x.key = y.key and x.id <> y.id"), "left_semi"))
     listed = saved(listed.alias("x").join(asked.alias("y"), F.expr("x.key = y.key and x.id <> y.id"), "left_semi"))
     needed = asked.union(listed).select("id").distinct()
     texts = saved(different.join(needed, "id", "left_semi").withColumn("parity", _parity("line")))
-    sides = [side.join(texts.select("id", "parity"), "id") for side in (listed, asked)]
     close = f"x.key = y.key and x.id <> y.id and bit_count(x.parity ^ y.parity) <= {2 * edits}"
     pairs = (
-        sides[0].alias("x")
-        .join(sides[1].alias("y"), F.expr(close))
+        _closer(texts, listed, edits, False).alias("x")
+        .join(_closer(texts, asked, edits, True).alias("y"), F.expr(close))
         .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
         .distinct()
         .join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
@@ -161,7 +189,8 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 24) -> Data
     )
     whole = F.struct(F.col("line_a").alias("a"), F.col("line_b").alias("b"))
     cut = _let(_let(whole, lambda x: _cut(x, True)), lambda x: _cut(x, False))
-    like = pairs.where(_let(cut, lambda x: within_edits(x["a"], x["b"], edits))).select(F.col("b").alias("id")).distinct()
+    allowed = F.floor(F.least(F.length("line_a"), F.length("line_b")) / chars_per_edit)
+    like = pairs.where(_let(cut, lambda x: within_edits(x["a"], x["b"], edits, allowed))).select(F.col("b").alias("id")).distinct()
     copies = lines.groupBy("id").agg(F.count("*").alias("n"), F.min(F.struct("row_key", "pos")).alias("first"))
     answers = copies.where("n > 1").select("id", "first").join(like.withColumn("like", F.lit(True)), "id", "full")
     judged = lines.select("row_key", "pos", "id").join(answers, "id")
@@ -169,22 +198,21 @@ def repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 24) -> Data
     return gone.groupBy("row_key").agg(F.sort_array(F.collect_set("pos")).alias("dropped"))
 
 
-def without_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 24) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, edits: int = 2, chars_per_edit: int = 12) -> DataFrame:
     """`docs` without its repeated lines (see repeated_lines), with a new column n_dropped.
 
-    Other columns are untouched, except that an existing n_dropped is replaced.
-    A text that loses all its lines becomes empty; a null text stays null.
+    Other columns are untouched, whatever their names, except that an existing n_dropped is
+    replaced. A text that loses all its lines becomes empty; a null text stays null.
     """
-    gone = repeated_lines(docs, edits, min_chars).withColumnRenamed("row_key", "_row_key")
-    joined = docs.drop("n_dropped").withColumn("_row_key", F.xxhash64("doc_id", "text")).join(gone, "_row_key", "left")
+    docs = docs.drop("n_dropped")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("row_key"))
+    joined = rows.join(repeated_lines(docs, edits, chars_per_edit), "row_key", "left")
     between = """
-        transform(array(struct(split(text, '\n') as l, concat(array(-1), dropped) as d)), x -> array_join(flatten(transform(
+        transform(array(struct(split(row.text, '\n') as l, concat(array(-1), dropped) as d)), x -> array_join(flatten(transform(
             sequence(0, size(x.d) - 1),
             j -> slice(x.l, x.d[j] + 2, coalesce(get(x.d, j + 1), size(x.l)) - x.d[j] - 1))), '\n'))[0]"""
+    text = F.when(F.isnull("dropped"), F.col("row.text")).otherwise(F.expr(between))
     return joined.select(
-        *(
-            F.when(F.isnull("dropped"), F.col("text")).otherwise(F.expr(between)).alias("text") if c == "text" else F.col(c)
-            for c in docs.drop("n_dropped").columns
-        ),
+        *((text if c == "text" else F.col("row").getField(c)).alias(c) for c in docs.columns),
         F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
     )

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import connected_components
-from salesmart.llm.scratch import saved
+from salesmart.llm.scratch import only_result_stays, saved
 from salesmart.llm.words import mix, shingle_set, utf8
 
 BUCKETS = 128
@@ -186,6 +186,7 @@ def _sharing_rare(apart: DataFrame, texts: DataFrame, percent: int, size: int) -
     return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
+@only_result_stays
 def near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = 5) -> DataFrame:
     """Group documents whose shingle sets are at least `percent` % similar.
 
