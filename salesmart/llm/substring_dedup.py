@@ -5,6 +5,10 @@ smallest. Equal strings have equal anchors, so only stretches around an anchor t
 occurs twice or more can repeat. Those stretches, once per different content, are
 sorted by a suffix array; the common prefixes of neighbours tell which strings
 repeat. Stretches whose anchor always comes with the same content need no sorting.
+
+A passage that very many texts share in different surroundings gives one anchor more
+stretches than a suffix array should hold. They are cut into narrower ones, each
+named by all the bytes that its strings have in common, until few enough share a name.
 """
 
 from __future__ import annotations
@@ -27,16 +31,18 @@ LENGTH = 200
 ANCHOR = 96
 #: Bytes of text that one suffix array covers, about.
 ARRAY_BYTES = 1 << 20
+#: Most strings in a stretch, and in the narrower ones that a hot anchor's are cut into.
+WIDTHS = (LENGTH - ANCHOR + 1, 15, 1)
 
 _POSITION = np.uint64((1 << 28) - 1)
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 _ODD = mix(np.arange(300, 310, dtype=np.uint64)) | np.uint64(1)
 
 
-def stretches(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First start, end of starts and anchor of each run of strings with the same anchor."""
+def stretches(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First start, end of starts, anchor and its place for each run of strings with the same anchor."""
     if len(data) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
     h, size, half = np.take(_BYTES, np.frombuffer(data, np.uint8)), 1, None
     for odd in _ODD[:6]:
         half, h = h, h[:-size] * odd + h[size:]
@@ -47,7 +53,7 @@ def stretches(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         least = np.minimum(least[:-step], least[step:])
     at = (least & _POSITION).astype(np.int64)
     first = np.append(0, np.flatnonzero(at[1:] != at[:-1]) + 1)
-    return first, np.append(first[1:], len(at)), h[at[first]]
+    return first, np.append(first[1:], len(at)), h[at[first]], at[first]
 
 
 def _anchors(key: tuple, docs: pa.Table) -> pa.Table:
@@ -58,7 +64,7 @@ def _anchors(key: tuple, docs: pa.Table) -> pa.Table:
 
 def _known(data: bytes, anchors: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
     """Start, end, anchor and content hash of the stretches whose anchor is in the sorted array."""
-    first, end, anchor = stretches(data)
+    first, end, anchor, _ = stretches(data)
     if len(first) and len(anchors):
         at = np.minimum(np.searchsorted(anchors, anchor), len(anchors) - 1)
         known = anchors[at] == anchor
@@ -116,6 +122,68 @@ def _sorted(group: pa.Table) -> pa.Table:
     return out.filter(pa.array([len(s) > 0 for s in starts], pa.bool_()))
 
 
+def _narrower(width: int):
+    """Cut stretches into parts of up to `width` strings: (anchor, content, n, first, end, name).
+
+    Equal strings have their anchor at the same place, so parts go by that place, and
+    a part's name is a hash of the bytes that all strings with the anchor there share.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for anchor, content, n, piece in zip(*(batch.column(c).to_pylist() for c in ("anchor", "content", "n", "piece"))):
+                strings = len(piece) - LENGTH + 1
+                place = int(stretches(piece)[3][0])
+                for low in range((place - strings + 1) // width * width, place + 1, width):
+                    high = low + width - 1
+                    first, end = max(0, place - high), min(strings, place - low + 1)
+                    shared = piece[max(0, place - low) : place - high + LENGTH]
+                    name = xxhash.xxh3_64_intdigest(shared, seed=low) - 2**63
+                    rows.append((anchor, content, n, first, end, name))
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64()]
+            columns = list(zip(*rows)) or [[]] * 6
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["anchor", "content", "n", "first", "end", "name"])
+
+    return run
+
+
+def _repeated_runs(pieces: DataFrame, widths: tuple[int, ...] = WIDTHS) -> DataFrame:
+    """Where repeated strings start in each different stretch: (anchor, content, runs).
+
+    `pieces` holds anchor, content, n and piece, with up to widths[0] strings in a
+    piece, and only anchors that occur twice or more.
+    """
+    kinds = pieces.groupBy("anchor", "content").agg(F.sum("n").alias("n"), F.min("piece").alias("piece"))
+    kinds = saved(kinds)
+    of_anchor = kinds.groupBy("anchor").agg((F.count("*") > 1).alias("varied"), (F.sum(F.octet_length("piece")) > ARRAY_BYTES).alias("hot"))
+    kinds = saved(kinds.join(of_anchor, "anchor"))
+    few, many = kinds.where("varied and not hot"), kinds.where("varied and hot")
+    size = few.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
+    arrays = F.expr(f"pmod(xxhash64(anchor), {max(1, -(-size // ARRAY_BYTES))})").alias("array")
+    compared = few.select(arrays, "anchor", "content", "n", "piece").groupBy("array")
+    compared = compared.applyInArrow(_sorted, "anchor long, content long, runs array<int>")
+    whole = F.array(F.lit(0), F.octet_length("piece") - LENGTH + 1).alias("runs")
+    answers = compared.union(kinds.where("not varied").select("anchor", "content", whole))
+    if len(widths) == 1 or many.isEmpty():
+        return answers
+    parts = many.select("anchor", "content", "n", "piece").mapInArrow(
+        _narrower(widths[1]), "anchor long, content long, n long, first int, end int, name long"
+    )
+    parts = saved(parts)
+    shared = parts.groupBy("name").agg(F.sum("n").alias("all")).where("all > 1").select("name")
+    cut = F.expr(f"substring(piece, first + 1, end - first + {LENGTH - 1})").alias("piece")
+    parts = parts.join(shared, "name").join(many.select("anchor", "content", "piece"), ["anchor", "content"])
+    parts = parts.select("anchor", "content", "n", "first", "name", cut).withColumn("part", F.xxhash64("piece"))
+    parts = saved(parts)
+    found = _repeated_runs(parts.select(F.col("name").alias("anchor"), F.col("part").alias("content"), "n", "piece"), widths[1:])
+    found = found.select(F.col("anchor").alias("name"), F.col("content").alias("part"), "runs")
+    moved = F.transform("runs", lambda start: start + F.col("first"))
+    # a stretch has at most WIDTHS[0] strings, so these lists are short
+    found = parts.join(found, ["name", "part"]).groupBy("anchor", "content").agg(F.flatten(F.collect_list(moved)).alias("runs"))
+    return answers.union(found)
+
+
 def without_repeats(docs: DataFrame, carry: list[str]) -> DataFrame:
     """Cut every byte that a repeated 200-byte string covers out of every text.
 
@@ -131,15 +199,7 @@ def without_repeats(docs: DataFrame, carry: list[str]) -> DataFrame:
     repeated = anchors.join(anchors.groupBy("anchor").agg(F.sum("n").alias("all")).where("all > 1").drop("all"), "anchor")
     pieces = shards.groupBy("shard").cogroup(repeated.select("shard", "anchor").groupBy("shard"))
     pieces = saved(pieces.applyInArrow(_pieces, "shard int, anchor long, content long, n int, piece binary"))
-    kinds = pieces.groupBy("anchor", "content").agg(F.sum("n").cast("int").alias("n"), F.min("piece").alias("piece"))
-    variants = pieces.groupBy("anchor").agg((F.min("content") != F.max("content")).alias("varied"))
-    kinds = saved(kinds.join(variants, "anchor"))
-    size = kinds.where("varied").agg(F.sum(F.octet_length("piece"))).first()[0] or 0
-    arrays = F.expr(f"pmod(xxhash64(anchor), {max(1, -(-size // ARRAY_BYTES))})").alias("array")
-    compared = kinds.where("varied").select(arrays, "anchor", "content", "n", "piece").groupBy("array")
-    compared = compared.applyInArrow(_sorted, "anchor long, content long, runs array<int>")
-    whole = F.array(F.lit(0), F.octet_length("piece") - LENGTH + 1).alias("runs")
-    answers = compared.union(kinds.where("not varied").select("anchor", "content", whole))
+    answers = _repeated_runs(pieces.select("anchor", "content", "n", "piece"))
     answers = pieces.select("shard", "anchor", "content").join(answers, ["anchor", "content"])
     schema = T.StructType([*(docs.schema[c] for c in carry), *T._parse_datatype_string("n_bytes long, spans array<long>, kept binary").fields])
 

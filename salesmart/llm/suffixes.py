@@ -11,7 +11,7 @@ import numpy as np
 
 from salesmart.llm.words import mix
 
-#: Above so many different symbols, a reduced text is sorted by doubling ranks.
+#: Above so many different symbols, each is written as two digits, since every symbol costs a bucket.
 MAX_BUCKETS = 1024
 
 
@@ -23,7 +23,9 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     if len(names) == len(text):
         return np.argsort(text)
     if len(names) > MAX_BUCKETS:
-        return _by_doubling(text)
+        base = int(np.sqrt(len(names))) + 1
+        order = suffix_array(np.column_stack(np.divmod(text, base)).ravel())
+        return order[order % 2 == 0] // 2
     s = np.append(text + 1, 0)  # ends with a symbol of its own
     smaller = _smaller_than_next(s)
     marks = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
@@ -97,20 +99,6 @@ def _induce(s: np.ndarray, smaller: np.ndarray, marks: np.ndarray, symbols: int)
     return out
 
 
-def _by_doubling(rank: np.ndarray) -> np.ndarray:
-    n, step = len(rank), 1
-    while True:
-        key = (rank + 1) * (n + 1)
-        key[:-step] += rank[step:] + 1
-        order = np.argsort(key, kind="stable")
-        new = np.append(0, np.cumsum(np.diff(key[order]) != 0))
-        rank = np.empty(n, np.int64)
-        rank[order] = new
-        if new[-1] == n - 1 or step * 2 >= n:
-            return order
-        step *= 2
-
-
 def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     """For each suffix, in text order, the length it shares with the one before it in `order`."""
     n = len(text)

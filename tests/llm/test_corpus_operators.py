@@ -124,7 +124,23 @@ def test_suffix_order_and_common_prefixes():
             assert shared[b] == same.index(False)
 
 
-def test_repeated_strings_are_cut(docs, rows, empty):
+def test_suffix_order_with_many_symbols():
+    r = np.random.default_rng(2)
+    some = r.permutation(3000)
+    for text in (r.integers(0, 2000, 9000), np.tile(some, 3), np.append(np.repeat(some, 2), some)):
+        order = suffixes.suffix_array(text).tolist()
+        assert order == sorted(range(len(text)), key=lambda i: text[i:].tolist())
+
+
+@pytest.mark.parametrize("array_bytes", [1 << 20, 1500, 1])
+def test_repeated_strings_are_cut(docs, rows, empty, monkeypatch, array_bytes):
+    monkeypatch.setattr(substring_dedup, "ARRAY_BYTES", array_bytes)
+    r = random.Random(9)
+    passage = _text(r, 60)
+    # passages of about the length that counts, in different surroundings
+    shared = [(i, _text(r, 30) + passage[i % 3 : 150 + i * 3] + _text(r, 30), None, None, None) for i in range(100, 130)]
+    shared = [(i, t.replace(passage[:150], passage[: 130 + i]), *rest) for i, t, *rest in shared]
+    rows, docs = rows + shared, docs.union(docs.sparkSession.createDataFrame(shared, SCHEMA))
     texts = [utf8(r[1]) for r in rows]
     seen = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
     want = Counter()
