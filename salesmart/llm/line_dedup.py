@@ -48,7 +48,7 @@ def _keys(line: Column, edits: int, probes: bool) -> Column:
 
 
 def _closer(texts: DataFrame, found: DataFrame, edits: int, probes: bool) -> DataFrame:
-    """Keys for two matches instead of one: (id, parity, key).
+    """Keys for two matches instead of one: (id, parity, n, key).
 
     `found` holds the keys (id, key) that lines of `texts` share with others. Without the part
     that matches, two lines are still within `edits` edits, so what is left of them
@@ -65,7 +65,7 @@ def _closer(texts: DataFrame, found: DataFrame, edits: int, probes: bool) -> Dat
     both = F.transform(shared, lambda x: F.transform(_keys(x["rest"], edits, probes), lambda key: F.xxhash64(x["key"], key)))
     # a line has a dozen keys at most
     keys = found.groupBy("id").agg(F.collect_set("key").alias("shared"))
-    return texts.join(keys, "id").select("id", "parity", F.explode(F.array_distinct(F.flatten(both))).alias("key"))
+    return texts.join(keys, "id").select("id", "parity", F.length("line").alias("n"), F.explode(F.array_distinct(F.flatten(both))).alias("key"))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -178,7 +178,8 @@ def repeated_lines(docs: DataFrame, edits: int = 2, chars_per_edit: int = 12) ->
     listed = saved(listed.alias("x").join(asked.alias("y"), F.expr("x.key = y.key and x.id <> y.id"), "left_semi"))
     needed = asked.union(listed).select("id").distinct()
     texts = saved(different.join(needed, "id", "left_semi").withColumn("parity", _parity("line")))
-    close = f"x.key = y.key and x.id <> y.id and bit_count(x.parity ^ y.parity) <= {2 * edits}"
+    # lines of equal length find each other both ways, and one is enough
+    close = f"x.key = y.key and x.id <> y.id and (x.n <> y.n or x.id < y.id) and bit_count(x.parity ^ y.parity) <= {2 * edits}"
     pairs = (
         _closer(texts, listed, edits, False).alias("x")
         .join(_closer(texts, asked, edits, True).alias("y"), F.expr(close))
