@@ -155,8 +155,10 @@ def _repeated_runs(pieces: DataFrame, widths: tuple[int, ...] = WIDTHS) -> DataF
     piece, and only anchors that occur twice or more.
     """
     kinds = pieces.groupBy("anchor", "content").agg(F.sum("n").alias("n"), F.min("piece").alias("piece"))
-    kinds = saved(kinds)
-    of_anchor = kinds.groupBy("anchor").agg((F.count("*") > 1).alias("varied"), (F.sum(F.octet_length("piece")) > ARRAY_BYTES).alias("hot"))
+    # copies in several shards count each time, which can only cut an anchor's stretches earlier
+    of_anchor = pieces.groupBy("anchor").agg(
+        (F.min("content") != F.max("content")).alias("varied"), (F.sum(F.octet_length("piece")) > ARRAY_BYTES).alias("hot")
+    )
     kinds = saved(kinds.join(of_anchor, "anchor"))
     few, many = kinds.where("varied and not hot"), kinds.where("varied and hot")
     size = few.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
