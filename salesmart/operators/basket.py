@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from ..functions.calendar import WEEKDAYS, weekday_order
 from ..functions.measures import line_count
 from ..functions.ordering import sequence
+from ..sources.storage import ensure_checkpoint_dir
 from .star import STAR_LINES_SQL
 
 BLOCK_SIZE = 256
@@ -36,11 +37,17 @@ _PAIR_SCHEMA = "idx_a long, idx_b long, count long"
 
 
 def day_products(clean: DataFrame) -> DataFrame:
-    """sale_date, product, lines: one row per product sold on a day."""
+    """sale_date, product, lines: one row per product sold on a day.
+
+    The rows are stored, since every search for pairs reads them several times and
+    would clean the whole feed each time.
+    """
+    ensure_checkpoint_dir(clean.sparkSession)
     return (
         clean.filter(F.col("product").isNotNull())
         .groupBy("sale_date", "product")
         .agg(line_count(clean).alias("lines"))
+        .checkpoint()
     )
 
 

@@ -16,6 +16,23 @@ def _baskets(clean):
     return days
 
 
+def test_searches_for_pairs_read_the_lines_once(spark, sf001):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    clean = _clean(spark, sf001).select("sale_date", "product").persist()
+    lines = clean.count()
+    clean = clean.mapInArrow(counted, clean.schema)
+    for search in (basket.pairs_by_weekday, basket.cross_sell_pairs, basket.cross_sell_lift):
+        before = read.value
+        assert search(clean).count() > 0
+        assert read.value - before == lines
+
+
 def test_pair_counts_match_brute_force(spark, sf001):
     clean = _clean(spark, sf001)
     days = _baskets(clean)
