@@ -71,21 +71,18 @@ class BatchStore:
     def merge_batch(self, lines: DataFrame, batch: int) -> None:
         """Clean one batch of feed lines against every id seen before and write it; a committed batch stays as it is.
 
-        Only the first copy of each id in the batch is looked up.
+        Only the first copy of each id in the batch is looked up, and before the whole lines are moved.
         """
         last = self._last_batch()
         if last is not None and batch <= last:
             return
-        flagged = cleaning.flag_lines(lines)
-        again = F.coalesce(F.col("reason") == "duplicate", F.lit(False))
-        seen = self.seen_near(lines, batch).select(F.col("sale_id").alias("_id"), F.lit(True).alias("_seen"))
-        firsts = flagged.filter(~again).join(seen, F.col("sale_id").eqNullSafe(F.col("_id")), "left").drop("_id")
-        firsts = firsts.withColumn("reason", F.when(F.col("_seen"), "duplicate").otherwise(F.col("reason")))
-        flagged = firsts.unionByName(flagged.filter(again).withColumn("_seen", F.lit(True)))
+        flagged = cleaning.flag_lines(lines.drop("received_at"), self.seen_near(lines, batch) if batch else None)
         flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._write_tables(flagged, batch)
-            self._write(flagged.filter("_seen IS NULL").select("sale_id", self._id_range()), "seen", batch, "id_range")
+            # one file for each range of ids, however many tasks hold lines of it
+            new = flagged.filter("is_first").select("sale_id", self._id_range()).repartition("id_range")
+            self._write(new, "seen", batch, "id_range")
         finally:
             flagged.unpersist()
 

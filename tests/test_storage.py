@@ -126,6 +126,14 @@ def test_batches_look_up_only_ids_near_their_own(spark):
     assert len(near.inputFiles()) >= 1 and "PartitionFilters: [isnotnull(batch" in near._jdf.queryExecution().toString()
 
 
+def test_batches_write_one_file_for_each_range_of_ids(spark):
+    path = tempfile.mkdtemp(prefix="salesmart-ranges-")
+    lines = feed(spark, [(i, i * 7 % 1000, *WORKED_LINES[0][2:]) for i in range(1000)]).repartition(6)
+    CleanStore(spark, path, ids_per_folder=100).merge_batch(lines, 0)
+    folders = [files for _, _, files in os.walk(f"{path}/seen") if any(f.endswith(".parquet") for f in files)]
+    assert [sum(f.endswith(".parquet") for f in files) for files in folders] == [1] * 10
+
+
 def test_incremental_star_equals_published_star(spark, odd_dir):
     published = publish_from_feed(spark, odd_dir)[1]["fact_sales"]
     assert _tables({"f": incremental_star(spark, odd_dir)}) == _tables({"f": published})
