@@ -89,6 +89,16 @@ def test_names_keep_their_outer_spaces_in_csv(spark):
     assert sorted(r[0] for r in read_csv(spark, path, names.schema).collect()) == [" tea", "tea", "tea "]
 
 
+def test_large_csv_exports_have_parts_of_bounded_length(spark):
+    path = tempfile.mkdtemp(prefix="salesmart-parts-") + "/numbers"
+    numbers = spark.range(95).coalesce(1)
+    write_csv(numbers, path, rows_per_part=20)
+    assert sum(name.endswith(".csv") for name in os.listdir(path)) == 5
+    assert sorted(r[0] for r in read_csv(spark, path, numbers.schema).collect()) == list(range(95))
+    write_csv(numbers, path, single_file=True, rows_per_part=20)
+    assert sum(name.endswith(".csv") for name in os.listdir(path)) == 1
+
+
 def _tables(tables):
     return {name: sorted(map(tuple, t.select(*sorted(t.columns)).collect()), key=str) for name, t in tables.items()}
 
