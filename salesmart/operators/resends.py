@@ -101,10 +101,12 @@ def repaired_sales(raw: DataFrame) -> DataFrame:
     kept = ("ts", "unit_price", "quantity", "total", "product", "category", "supplier_id")
     written = F.struct(*(F.col(c).alias(c) for c in kept)).alias("written")
     judged = judged_lines(raw.filter(F.col("sale_id").isNotNull()).withColumn("written", written))
-    per_id = judged.groupBy("sale_id").agg(
-        F.min(F.struct("feed_seq", "reason", "written")).alias("first"), F.count_if(F.col("reason").isNull()).alias("valid")
-    )
-    lost = per_id.filter(F.col("first.reason").isin(*REPAIRABLE) & (F.col("valid") == 0))
+    # Few lines can be repaired; only these are kept whole, and of all others just their place in the feed.
+    place = F.coalesce("feed_seq", F.lit(-(2**63)))  # lines without one come first
+    per_id = judged.groupBy("sale_id").agg(F.min(place).alias("place"), F.count_if(F.col("reason").isNull()).alias("valid"))
+    broken = judged.filter(F.col("reason").isin(*REPAIRABLE)).groupBy("sale_id")
+    broken = broken.agg(F.min(F.struct(place.alias("place"), "reason", "written", "feed_seq")).alias("first"))
+    lost = broken.join(per_id.filter("valid = 0"), "sale_id").filter("first.place = place")
     lines = lost.select("sale_id", "first.feed_seq", "first.written.*")
     read = {"ts": (parse_timestamp, _plain_time), "unit_price": (parse_money, _plain), "quantity": (parse_quantity, _plain), "total": (parse_money, _plain)}
     typed = lines.withColumns({f"_{c}": parse(F.col(c)) for c, (parse, _) in read.items()})

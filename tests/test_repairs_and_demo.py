@@ -21,6 +21,13 @@ def test_lines_are_repaired_from_what_they_tell(spark):
     }
 
 
+def test_only_broken_lines_are_moved_whole(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/pos_lines.parquet")
+    plan = resends.repaired_sales(raw)._jdf.queryExecution().executedPlan().toString()
+    # sale ids are counted without sorting the lines
+    assert plan.count(" HashAggregate(keys=[sale_id") == 2
+
+
 def test_repaired_recovered_and_clean_sales_share_no_id(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/pos_lines.parquet")
     tables = [cleaning.clean_sales(raw).filter("sale_id is not null"), resends.recovered_sales(raw), resends.repaired_sales(raw)]
