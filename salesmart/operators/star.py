@@ -21,12 +21,18 @@ from .cleaning import CLEAN_SALES_SQL
 
 
 def product_attributes(clean: DataFrame) -> DataFrame:
-    """product, first_seq, category, reference_price, supplier_id of each sold product."""
-    first = F.min_by(F.struct("category", "unit_price", "supplier_id"), "feed_seq")
+    """product, first_seq, category, reference_price, supplier_id of each sold product.
+
+    Lines are first reduced to the earliest of each different set of attributes, which
+    needs no sorting.
+    """
+    first = F.min_by(F.struct("category", "unit_price", "supplier_id"), "first_seq")
     return (
         clean.filter(F.col("product").isNotNull())
+        .groupBy("product", "category", "unit_price", "supplier_id")
+        .agg(F.min("feed_seq").alias("first_seq"))
         .groupBy("product")
-        .agg(F.min("feed_seq").alias("first_seq"), first.alias("_first"))
+        .agg(F.min("first_seq").alias("first_seq"), first.alias("_first"))
         .select(
             "product",
             "first_seq",

@@ -2,6 +2,7 @@
 
 import pytest
 
+from salesmart.operators import star
 from salesmart.plans import jobs
 
 REPORTS = ["revenue_kpis", "daily_rolling", "category_kpis", "supplier_revenue", "sales_audit", "product_performance"]
@@ -27,3 +28,14 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_first_copy_limit_runs_before_the_shuffle(spark, sf001):
     plan = _plan(jobs.headline_totals(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_lines_are_typed_before_they_are_sorted(spark, sf001):
+    plan = jobs._clean(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "RLIKE" not in plan[: plan.rindex("WindowGroupLimit")] and "RLIKE" in plan
+
+
+def test_product_attributes_reduce_lines_without_sorting(spark, sf001):
+    plan = star.product_attributes(jobs._clean(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    aggregates = [line for line in plan.splitlines() if "Aggregate(key" in line]
+    assert "HashAggregate" in aggregates[-1] and "HashAggregate" in aggregates[-2]
