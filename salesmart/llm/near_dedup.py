@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import connected_components
+from salesmart.llm.counters import counted
 from salesmart.llm.scratch import only_result_stays, saved
 from salesmart.llm.words import mix, shingle_set, utf8
 
@@ -129,20 +130,7 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
 
 def _shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
     """About how many texts hold the shingles of each counter."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for text in batch.column("text"):
-                total += np.bincount(_counter(shingle_set(utf8(text.as_py()), size)), minlength=COUNTERS)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
-
-    rows = texts.select("text").mapInArrow(run, "counter long, n long").groupBy("counter").agg(F.sum("n")).toPandas().to_numpy()
-    total = np.zeros(COUNTERS, np.int64)  # as are the rows, one for each counter at most
-    if len(rows):
-        total[rows[:, 0]] = rows[:, 1]
-    return total
+    return counted(texts, lambda text: _counter(shingle_set(utf8(text), size)), COUNTERS)
 
 
 def rarest(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:

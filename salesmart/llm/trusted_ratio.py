@@ -13,9 +13,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart.llm.counters import counted
 from salesmart.llm.scratch import saved
 from salesmart.llm.selection import chosen_texts
 from salesmart.llm.words import distinct, utf8, windows, word_hashes
@@ -34,24 +34,9 @@ def buckets(data: bytes) -> np.ndarray:
     return (runs * np.uint32(0x9E3779B1)) >> np.uint32(16)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(BUCKETS, np.int64)
-    for batch in batches:
-        found = [buckets(utf8(text.as_py())) for text in batch.column("text")]
-        for i in range(0, len(found), 100):
-            total += np.bincount(np.concatenate(found[i : i + 100]), minlength=BUCKETS)
-    used = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], ["bucket", "n"])
-
-
 def bucket_counts(texts: DataFrame) -> np.ndarray:
     """How many runs of four bytes in column text fall into each bucket."""
-    counts = texts.select("text").mapInArrow(_count, "bucket int, n long").groupBy("bucket").agg(F.sum("n"))
-    rows = counts.toPandas().to_numpy()  # at most BUCKETS rows
-    total = np.zeros(BUCKETS)
-    if len(rows):
-        total[rows[:, 0]] = rows[:, 1]
-    return total
+    return counted(texts, lambda text: buckets(utf8(text)), BUCKETS)
 
 
 def log_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
