@@ -13,6 +13,7 @@ the length of the history.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from ..functions.ordering import sequence
 from ..operators import cleaning, star
 from ..schema import CLEAN_COLUMNS, CLEAN_SALES, DIM_PRODUCT, DIM_SUPPLIER, FACT_COLUMNS, FACT_SALES
 from ..sources.commits import CommitLog
-from ..sources.feed import read_pos_lines, read_providers
+from ..sources.feed import read_large_feed, read_providers
 from ..sources.storage import run_dir
 
 SEEN_IDS = StructType([StructField("sale_id", LongType()), StructField("id_range", LongType())])
@@ -68,17 +69,20 @@ class BatchStore:
     def _id_range(self):
         return F.coalesce(F.floor(F.col("sale_id") / self.ids_per_folder), F.lit(-1)).alias("id_range")
 
-    def merge_batch(self, lines: DataFrame, batch: int) -> None:
+    def merge_batch(self, lines: DataFrame, batch: int, in_order: Callable[[DataFrame], None] | None = None) -> None:
         """Clean one batch of feed lines against every id seen before and write it; a committed batch stays as it is.
 
         Only the first copy of each id in the batch is looked up, and before the whole lines are moved.
+        `in_order` sees the flagged lines before anything is written, and may raise an error.
         """
         last = self._last_batch()
         if last is not None and batch <= last:
             return
         flagged = cleaning.flag_lines(lines.drop("received_at"), self.seen_near(lines, batch) if batch else None)
-        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+        flagged = cleaning.texts_of_rejected(flagged).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            if in_order is not None:
+                in_order(flagged)
             self._write_tables(flagged, batch)
             # one file for each range of ids, however many tasks hold lines of it
             new = flagged.filter("is_first").select("sale_id", self._id_range()).repartition("id_range")
@@ -164,7 +168,7 @@ def _span(raw: DataFrame, batches: int) -> int:
 
 def incremental_refresh(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """Bring the stored clean table up to date with the feed in `batches` feed_seq ranges."""
-    raw = read_pos_lines(spark, data_dir)
+    raw = read_large_feed(spark, data_dir)
     store = CleanStore(spark, run_dir(spark, "incremental", data_dir))
     load_increments(raw, store, _span(raw, batches))
     return store.clean()
@@ -172,7 +176,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str, batches: int = 4) ->
 
 def incremental_star(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """Bring the stored star up to date with the feed in `batches` feed_seq ranges; return its fact table."""
-    raw = read_pos_lines(spark, data_dir)
+    raw = read_large_feed(spark, data_dir)
     store = StarStore(spark, run_dir(spark, "incremental_star", data_dir), read_providers(spark, data_dir))
     load_increments(raw, store, _span(raw, batches))
     return store.tables()["fact_sales"]

@@ -4,6 +4,9 @@ import os
 import tempfile
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from salesmart.operators import cleaning, star, views
 from salesmart.plans.incremental import CleanStore, StarStore, incremental_star, load_increments
 from salesmart.plans.refresh import (
@@ -18,7 +21,7 @@ from salesmart.plans.refresh import (
 )
 from salesmart.schema import CLEAN_COLUMNS
 from salesmart.sources.csv_export import read_csv, write_csv
-from salesmart.sources.feed import read_pos_lines
+from salesmart.sources.feed import LINES_PER_TASK, read_pos_lines, session_for
 from salesmart.streaming.feed_stream import daily_partials, daily_summary_from_partials, run_clean_stream
 
 from .compare import assert_same, duck
@@ -187,6 +190,32 @@ def test_storing_jobs_run_side_by_side_and_again(spark, sf001):
     assert first.count() == kept and kept + gone == read_pos_lines(spark, sf001).count()
 
 
+def test_long_feeds_get_more_and_smaller_tasks(spark, odd_dir):
+    own = session_for(spark, 60 * LINES_PER_TASK)
+    assert own.conf.get("spark.sql.shuffle.partitions") == "60"
+    assert int(own.conf.get("spark.sql.files.maxPartitionBytes")) <= 32 << 20
+    assert own.conf.get("spark.sql.session.timeZone") == "UTC"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8" == session_for(spark, 5).conf.get("spark.sql.shuffle.partitions")
+
+
+def test_stored_flags_hold_raw_texts_of_rejected_lines_only(spark):
+    flagged = cleaning.texts_of_rejected(cleaning.flag_lines(feed(spark, LINES)))
+    texts = {r.feed_seq: (r.ts, r.total) for r in flagged.collect()}
+    clean = {r.feed_seq for r in cleaning.clean_sales(feed(spark, LINES)).collect()}
+    assert texts == {line[0]: (None, None) if line[0] in clean else (line[2], line[7]) for line in LINES}
+
+
+def test_stream_refuses_lines_that_come_late(spark):
+    src, state = tempfile.mkdtemp(prefix="salesmart-feed-"), tempfile.mkdtemp(prefix="salesmart-state-")
+    feed(spark, LINES[6:]).coalesce(1).write.parquet(f"{src}/part-0")
+    store = run_clean_stream(spark, f"{src}/part-*/*.parquet", state)
+    before = _rows(store.clean())
+    feed(spark, LINES[:6]).coalesce(1).write.parquet(f"{src}/part-1")
+    with pytest.raises(StreamingQueryException, match="feed_seq 1 arrived after"):
+        run_clean_stream(spark, f"{src}/part-*/*.parquet", state)
+    assert _rows(store.clean()) == before
+
+
 def test_stream_follows_the_feed_and_not_file_times(spark):
     src, state = tempfile.mkdtemp(prefix="salesmart-feed-"), tempfile.mkdtemp(prefix="salesmart-state-")
     for i in range(3):
