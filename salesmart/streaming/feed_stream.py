@@ -23,7 +23,7 @@ from ..functions.money import MONEY, money_sum, ratio
 from ..operators.cleaning import CLEAN_SALES_SQL
 from ..plans.incremental import CleanStore
 from ..schema import POS_LINES
-from ..sources.feed import table_path
+from ..sources.feed import session_for, table_path
 from ..sources.storage import run_dir, write_table
 
 Rollup = Callable[[DataFrame], DataFrame]
@@ -58,11 +58,17 @@ def run_clean_stream(
     rollups = rollups or {}
 
     def each_batch(lines: DataFrame, batch_id: int) -> None:
-        low, high = lines.agg(F.min("feed_seq"), F.max("feed_seq")).first()
-        last = store.last_commit()
-        if last and low is not None and last[0] < batch_id and low <= last[1]:
-            raise ValueError(f"feed_seq {low} arrived after feed_seq {last[1]} was committed")
-        store.merge_batch(lines, batch_id)
+        high = None
+
+        def in_order(flagged: DataFrame) -> None:
+            nonlocal high
+            low, high = flagged.agg(F.min("feed_seq"), F.max("feed_seq")).first()
+            last = store.last_commit()
+            if last and low is not None and low <= last[1]:
+                raise ValueError(f"feed_seq {low} arrived after feed_seq {last[1]} was committed")
+
+        # a batch hands out whole lines, whichever columns are asked for, so it is read as seldom as possible
+        store.merge_batch(lines, batch_id, in_order)
         batch_clean = store.clean_batch(batch_id)
         for name, rollup in rollups.items():
             write_table(rollup(batch_clean), f"{state_dir}/{name}_partials/batch={batch_id}")
@@ -71,8 +77,9 @@ def run_clean_stream(
         if high is not None:
             store.commit(batch_id, high)
 
+    lines_in_feed = spark.read.schema(POS_LINES).parquet(source).count()
     query = (
-        read_feed_stream(spark, source)
+        read_feed_stream(session_for(spark, lines_in_feed), source)
         .writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .trigger(availableNow=True)
