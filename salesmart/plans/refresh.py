@@ -23,7 +23,7 @@ from ..functions.money import MONEY_SUM
 from ..schema import CLEAN_SALES, DIM_PRODUCT, DIM_SUPPLIER, FACT_SALES, REJECTED_LINES
 from ..sources.commits import CommitLog
 from ..sources.csv_export import read_csv, write_csv
-from ..sources.feed import read_pos_lines, read_providers
+from ..sources.feed import read_large_feed, read_pos_lines, read_providers
 from ..sources.storage import define, new_run_dir, published_name, register_table, run_dir, stored, write_table
 
 # Clean and quarantine tables ------------------------------------------------------
@@ -36,7 +36,7 @@ def write_clean_and_quarantine(raw: DataFrame, clean_path: str, rejected_path: s
     same pass. The flagged lines are kept on executors between the writes
     (memory, spilling to disk) so the feed is read and shuffled once.
     """
-    flagged = cleaning.flag_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    flagged = cleaning.texts_of_rejected(cleaning.flag_lines(raw)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_table(cleaning.clean_from_flags(flagged), clean_path)
         write_table(cleaning.rejected_from_flags(flagged), rejected_path)
@@ -49,7 +49,7 @@ def write_clean_and_quarantine(raw: DataFrame, clean_path: str, rejected_path: s
 def _cleaned(spark: SparkSession, data_dir: str, job: str) -> tuple[str, str]:
     base = new_run_dir(spark, job, data_dir)
     clean_path, rejected_path = f"{base}/clean_sales", f"{base}/rejected_lines"
-    write_clean_and_quarantine(read_pos_lines(spark, data_dir), clean_path, rejected_path)
+    write_clean_and_quarantine(read_large_feed(spark, data_dir), clean_path, rejected_path)
     return clean_path, rejected_path
 
 
@@ -130,7 +130,7 @@ def _counts(tables: dict[str, DataFrame], label: str) -> DataFrame:
 def publish_from_feed(spark: SparkSession, data_dir: str) -> tuple[str, dict[str, DataFrame]]:
     """Clean the feed once, publish the star from it; return its root folder and its tables."""
     clean_path = f"{new_run_dir(spark, 'star_input', data_dir)}/clean_sales"
-    write_table(cleaning.clean_sales(read_pos_lines(spark, data_dir)), clean_path)
+    write_table(cleaning.clean_sales(read_large_feed(spark, data_dir)), clean_path)
     root = run_dir(spark, "star", data_dir)
     clean = spark.read.schema(CLEAN_SALES).parquet(clean_path)
     return root, publish_star_tables(clean, read_providers(spark, data_dir), root)
@@ -183,7 +183,7 @@ def export_csv_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export products, suppliers, clean sales and the daily summary as CSV."""
     base = new_run_dir(spark, "export", data_dir)
     clean_path = f"{base}/clean_sales"
-    write_table(cleaning.clean_sales(read_pos_lines(spark, data_dir)), clean_path)
+    write_table(cleaning.clean_sales(read_large_feed(spark, data_dir)), clean_path)
     clean = spark.read.schema(CLEAN_SALES).parquet(clean_path)
     write_table(star.dim_product(clean), f"{base}/dim_product")
     dim = spark.read.parquet(f"{base}/dim_product")
@@ -201,7 +201,7 @@ def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     base = new_run_dir(spark, "nightly", data_dir)
     report = write_clean_and_quarantine(
-        read_pos_lines(spark, data_dir), f"{base}/clean_sales", f"{base}/rejected_lines"
+        read_large_feed(spark, data_dir), f"{base}/clean_sales", f"{base}/rejected_lines"
     )
     write_table(report, f"{base}/cleaning_report")
     clean = spark.read.schema(CLEAN_SALES).parquet(f"{base}/clean_sales")
