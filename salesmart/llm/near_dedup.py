@@ -156,19 +156,21 @@ def _rare(percent: int, size: int, counts: np.ndarray):
 
 def _sharing_rare(apart: DataFrame, texts: DataFrame, percent: int, size: int) -> DataFrame:
     """Pairs (a, b) of nodes in different groups that share one of their rarest shingles."""
-    counts = _shingle_counts(texts, size)
-    found = texts.join(apart.select("node", "root").distinct(), "node").select("node", "root", "text")
+    found = saved(texts.join(apart.select("node", "root").distinct(), "node").select("node", "root", "text"))
+    counts = _shingle_counts(found, size)
     found = found.mapInArrow(_rare(percent, size, counts), "node binary, root binary, size int, rare array<long>")
-    entries = saved(found.select("node", "root", "size", F.explode("rare").alias("shingle")))
+    entries = saved(found.select("node", "root", "size", F.posexplode("rare").alias("place", "shingle")))
     # the largest group of a list is never compared with itself: one side of each pair lies outside it
     largest = entries.groupBy("shingle", "root").agg(F.count("*").alias("n")).groupBy("shingle")
     largest = largest.agg(F.max_by("root", "n").alias("largest"), F.count("*").alias("groups")).where("groups > 1")
     shared = saved(entries.join(largest, "shingle"))
+    # the first shingle that two sets share, rarest first, leaves room for all others they must share
     pairs = shared.where("root <> largest").alias("x").join(
         shared.alias("y"),
         F.expr(
             "x.shingle = y.shingle and x.root <> y.root and (y.root = y.largest or x.node < y.node)"
             f" and 100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)"
+            f" and {100 + percent} * least(x.size - x.place, y.size - y.place) >= {percent} * (x.size + y.size)"
         ),
     )
     return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()

@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from salesmart.llm.near_dedup import COUNTERS, near_duplicates, rarest
+from salesmart.llm.near_dedup import COUNTERS, _sharing_rare, near_duplicates, rarest
 
 
 def test_similar_sets_share_a_rare_shingle():
@@ -17,6 +17,16 @@ def test_similar_sets_share_a_rare_shingle():
         assert np.isin(rarest(a, counts, 75), rarest(b, counts, 75)).any()
 
 
+def test_texts_that_differ_too_much_are_not_paired(spark):
+    """Every text has 76 shingles in common with each other one, and 14 of its own."""
+    common = [f"w{i}" for i in range(80)]
+    texts = [(bytes([i]), " ".join(common + [f"own{i}x{j}" for j in range(14)])) for i in range(40)]
+    texts.append((b"near", texts[0][1] + " more"))
+    texts = spark.createDataFrame(texts, "node binary, text string")
+    pairs = _sharing_rare(texts.selectExpr("node", "node as root"), texts, 75, 5).collect()
+    assert [{bytes(r.a), bytes(r.b)} for r in pairs] == [{b"near", bytes([0])}]
+
+
 def test_large_group_of_texts_somewhat_alike(spark):
     """Texts that share a long passage are linked only where little else follows it."""
     draw = random.Random(8)
