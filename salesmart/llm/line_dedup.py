@@ -27,12 +27,13 @@ def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
     return F.lit(i) * base + longer_before, base + F.when(F.lit(i) >= F.lit(parts) - extra, 1).otherwise(0)
 
 
-def _matches(line: Column, edits: int, probes: bool) -> list[tuple[Column, Column, Column]]:
+def _matches(line: Column, edits: int, probes: bool, length: Column | None = None) -> list[tuple[Column, Column, Column]]:
     """Hash, start (from 0) and length of each of a line's own segments.
 
     With `probes`: of each substring that could equal a segment of a line no longer than it.
+    A stored `length` saves counting the line's characters for every key.
     """
-    n, found = F.length(line), []
+    n, found = F.length(line) if length is None else length, []
     for delta in range(edits + 1 if probes else 1):
         for i in range(edits + 1):
             start, size = _segment(n - delta, i, edits)
@@ -43,8 +44,8 @@ def _matches(line: Column, edits: int, probes: bool) -> list[tuple[Column, Colum
     return found
 
 
-def _keys(line: Column, edits: int, probes: bool) -> Column:
-    return F.array(*(key for key, _, _ in _matches(line, edits, probes)))
+def _keys(line: Column, edits: int, probes: bool, length: Column | None = None) -> Column:
+    return F.array(*(key for key, _, _ in _matches(line, edits, probes, length)))
 
 
 def _closer(texts: DataFrame, found: DataFrame, edits: int, probes: bool) -> DataFrame:
@@ -169,9 +170,9 @@ def repeated_lines(docs: DataFrame, edits: int = 2, chars_per_edit: int = 12) ->
     rows = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     lines = rows.where(F.col("line").rlike(r"\S")).withColumn("id", F.xxhash64("line"))
     # one row for each different line: copies add nothing to the search
-    different = saved(lines.where(F.length("line") >= max(chars_per_edit, 3 * edits + 3)).select("id", "line").distinct())
+    different = saved(lines.where(F.length("line") >= max(chars_per_edit, 3 * edits + 3)).select("id", "line").distinct().withColumn("n", F.length("line")))
     listed, asked = (
-        different.select("id", F.explode(_keys(F.col("line"), edits, probes)).alias("key")) for probes in (False, True)
+        different.select("id", F.explode(_keys(F.col("line"), edits, probes, F.col("n"))).alias("key")) for probes in (False, True)
     )
     # only lines that share a key with another line, without pairing them yet
     asked = saved(asked.alias("x").join(listed.alias("y"), F.expr("x.key = y.key and x.id <> y.id"), "left_semi"))

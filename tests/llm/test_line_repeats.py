@@ -59,3 +59,10 @@ def test_near_copies_that_share_segments_are_not_all_paired(spark):
         for x, y in (keys, [line_dedup._closer(texts, k, 2, probes) for k, probes in zip(keys, (False, True))])
     )
     assert once > 1000 and twice < once / 4
+
+
+def test_stored_length_gives_the_same_keys(spark):
+    line = spark.createDataFrame([("a line of some length",), ("ñandú, wörter und mehr",)], "line string").withColumn("n", F.length("line"))
+    for probes in (False, True):
+        found = line.select(line_dedup._keys(F.col("line"), 2, probes).alias("counted"), line_dedup._keys(F.col("line"), 2, probes, F.col("n"))).collect()
+        assert all(counted == stored for counted, stored in found)
