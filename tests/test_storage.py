@@ -190,10 +190,10 @@ def test_storing_jobs_run_side_by_side_and_again(spark, sf001):
     assert first.count() == kept and kept + gone == read_pos_lines(spark, sf001).count()
 
 
-def test_long_feeds_get_more_and_smaller_tasks(spark, odd_dir):
+def test_long_feeds_get_more_and_smaller_tasks(spark):
     own = session_for(spark, 60 * LINES_PER_TASK)
     assert own.conf.get("spark.sql.shuffle.partitions") == "60"
-    assert int(own.conf.get("spark.sql.files.maxPartitionBytes")) <= 32 << 20
+    assert own.conf.get("spark.sql.files.maxPartitionBytes") == str(32 << 20)
     assert own.conf.get("spark.sql.session.timeZone") == "UTC"
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8" == session_for(spark, 5).conf.get("spark.sql.shuffle.partitions")
 
