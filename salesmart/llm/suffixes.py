@@ -1,6 +1,6 @@
 """Suffix arrays by induced sorting, and permuted common prefixes, in numpy.
 
-The order of the leftmost-smaller suffixes decides that of all others. Both
+The order of the leftmost-smaller suffixes (the marks) decides that of all others. Both
 scans of the array go bucket by bucket: all suffixes of a bucket that are known
 place their predecessors at once.
 """
@@ -9,9 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from salesmart.llm.words import mix
-
-#: Above so many different symbols, each is written as two digits, since every symbol costs a bucket.
+#: Above so many different symbols, suffixes are placed in one sort, since every symbol costs a bucket.
 MAX_BUCKETS = 1024
 
 
@@ -20,30 +18,58 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     if len(text) < 2:
         return np.arange(len(text))
     names, text = np.unique(text, return_inverse=True)
-    if len(names) == len(text):
+    return _order(text, len(names))
+
+
+def _order(text: np.ndarray, symbols: int) -> np.ndarray:
+    """Order of all suffixes of a text that holds each of the numbers below `symbols`."""
+    if symbols == len(text):
         return np.argsort(text)
-    if len(names) > MAX_BUCKETS:
-        base = int(np.sqrt(len(names))) + 1
-        order = suffix_array(np.column_stack(np.divmod(text, base)).ravel())
-        return order[order % 2 == 0] // 2
     s = np.append(text + 1, 0)  # ends with a symbol of its own
     smaller = _smaller_than_next(s)
-    marks = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
-    # sort the substrings between marks, name them, and sort the text of their names
-    order = _induce(s, smaller, marks[np.argsort(s[marks], kind="stable")], len(names) + 1)
-    is_mark = np.zeros(len(s), bool)
-    is_mark[marks] = True
-    order = order[is_mark[order]]
-    size = np.diff(marks, append=len(s) - 1) + 1
-    place = np.arange(len(s)) - np.repeat(np.append(0, marks), np.diff(np.append(0, marks), append=len(s)))
-    value = mix(s.astype(np.uint64) + np.uint64(1)) * (mix(place.astype(np.uint64)) | np.uint64(1))
-    content = np.add.reduceat(value, marks) + mix(s[np.minimum(marks + size - 1, len(s) - 1)].astype(np.uint64) + np.uint64(7))
-    at = np.searchsorted(marks, order)
-    new = np.ones(len(at), np.int64)
-    new[1:] = (size[at[1:]] != size[at[:-1]]) | (content[at[1:]] != content[at[:-1]])
-    reduced = np.empty(len(marks), np.int64)
-    reduced[at] = np.cumsum(new) - 1
-    return _induce(s, smaller, marks[suffix_array(reduced)], len(names) + 1)[1:]
+    is_mark = np.append(False, smaller[1:] & ~smaller[:-1])
+    marks = np.flatnonzero(is_mark)
+    # name the blocks from each mark to the next by their order, and sort the text of these names
+    place = _places(s, marks, np.diff(marks, append=len(s) - 1) + 1)
+    used = np.bincount(place, minlength=len(marks)) > 0
+    order = _order((np.cumsum(used) - 1)[place], np.count_nonzero(used))
+    if symbols <= MAX_BUCKETS:
+        return _induce(s, smaller, marks[order], symbols + 1)[1:]
+    # the symbols up to the next mark and the rank of that mark place any suffix
+    rank = np.empty(len(marks), np.int64)
+    rank[order] = np.arange(len(marks))
+    following = np.minimum(np.cumsum(is_mark), len(marks) - 1)
+    start = np.arange(len(s))
+    return np.argsort(_places(s, start, marks[following] - start + 1) * len(s) + rank[following])[1:]
+
+
+def _places(s: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Where each block of `s` comes in their order; equal blocks have the same place.
+
+    Blocks end at a mark. One that begins with all of another comes before it: there the
+    other has a mark and it has none, so its suffix falls first and is the smaller one.
+    """
+    after = int(s.max()) + 1
+    bits = after.bit_length()
+    place, left, done = np.zeros(len(start), np.int64), np.arange(len(start)), 0
+    while len(left):
+        key = np.zeros(len(left), np.uint64)
+        for k in range(done, done + 64 // bits):
+            symbol = np.where(k < size[left], s[np.minimum(start[left] + k, len(s) - 1)], after)
+            key = key << np.uint64(bits) | symbol.astype(np.uint64)
+        order = np.lexsort((key, place[left])) if done else np.argsort(key)
+        left, key = left[order], key[order]
+        old = place[left]
+        apart = np.append(True, old[1:] != old[:-1])
+        new = apart | np.append(True, key[1:] != key[:-1])
+        i = np.arange(len(left))
+        place[left] = old + np.maximum.accumulate(i * new) - np.maximum.accumulate(i * apart)
+        done += 64 // bits
+        # blocks that share a place go on, unless all of them have ended
+        longer = np.logical_or.reduceat(size[left] > done, np.flatnonzero(new))
+        shared = np.diff(np.flatnonzero(new), append=len(left)) > 1
+        left = left[(longer & shared)[np.cumsum(new) - 1]]
+    return place
 
 
 def _smaller_than_next(s: np.ndarray) -> np.ndarray:

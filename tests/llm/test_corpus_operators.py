@@ -9,6 +9,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -132,6 +133,23 @@ def test_suffix_order_with_many_symbols():
         assert order == sorted(range(len(text)), key=lambda i: text[i:].tolist())
 
 
+def test_shared_anchors_are_not_sorted_byte_by_byte(monkeypatch):
+    r, lengths = np.random.default_rng(5), []
+    monkeypatch.setattr(substring_dedup, "suffix_array", lambda text: lengths.append(len(text)) or suffixes.suffix_array(text))
+    size, anchor = substring_dedup.LENGTH, substring_dedup.ANCHOR
+    rows = []
+    for number in range(40):
+        core, sides = r.bytes(anchor), [r.bytes(104) for _ in range(3)]
+        # the second piece differs from the first in its tenth byte, the third on both sides
+        other = sides[0][:9] + bytes([sides[0][9] ^ 1]) + sides[0][10:]
+        for left, right in ((sides[0], sides[1]), (other, sides[1]), (sides[2], sides[0])):
+            rows.append({"anchor": number, "content": len(rows), "n": 1, "place": len(left), "piece": left + core + right})
+    found = substring_dedup._sorted(pa.Table.from_pylist(rows)).to_pylist()
+    strings = len(rows[0]["piece"]) - size + 1
+    assert {f["content"]: f["runs"] for f in found} == {i: [10, strings] for i in range(len(rows)) if i % 3 < 2}
+    assert sum(lengths) < 0.75 * sum(len(row["piece"]) for row in rows)
+
+
 @pytest.mark.parametrize("array_bytes", [1 << 20, 1500, 1])
 def test_repeated_strings_are_cut(docs, rows, empty, monkeypatch, array_bytes):
     monkeypatch.setattr(substring_dedup, "ARRAY_BYTES", array_bytes)
