@@ -77,9 +77,12 @@ def run_clean_stream(
         if high is not None:
             store.commit(batch_id, high)
 
-    lines_in_feed = spark.read.schema(POS_LINES).parquet(source).count()
+    session = session_for(spark, spark.read.schema(POS_LINES).parquet(source).count())
+    # whole lines are then looked up, not sorted, by their first copies; tasks hold a bounded number of these
+    session.conf.set("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64MB")
     query = (
-        read_feed_stream(session_for(spark, lines_in_feed), source)
+        read_feed_stream(session, source)
+        .drop("received_at")
         .writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .trigger(availableNow=True)

@@ -216,6 +216,23 @@ def test_stream_refuses_lines_that_come_late(spark):
     assert _rows(store.clean()) == before
 
 
+def test_stream_looks_first_copies_up_without_sorting_whole_lines(spark, monkeypatch):
+    src, state, plans = tempfile.mkdtemp(prefix="salesmart-feed-"), tempfile.mkdtemp(prefix="salesmart-state-"), []
+    feed(spark, LINES).coalesce(1).write.parquet(f"{src}/part-0")
+    write_tables = CleanStore._write_tables
+
+    def noted(store, flagged, batch):
+        write_tables(store, flagged, batch)
+        plans.append(flagged._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(CleanStore, "_write_tables", noted)
+    large = spark.newSession()  # no table counts as small there
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    store = run_clean_stream(large, f"{src}/part-*/*.parquet", state)
+    assert "ShuffledHashJoin" in plans[0].split("== Initial Plan ==")[0]
+    assert _rows(store.clean()) == _rows(cleaning.clean_sales(feed(spark, LINES)))
+
+
 def test_stream_follows_the_feed_and_not_file_times(spark):
     src, state = tempfile.mkdtemp(prefix="salesmart-feed-"), tempfile.mkdtemp(prefix="salesmart-state-")
     for i in range(3):
